@@ -169,12 +169,14 @@ def degree_histogram(graph: Graph) -> DataFrame:
 
 def dangling_pages(graph: Graph) -> DataFrame:
     """Vertices without outgoing edges."""
-    return graph.vertices.join(graph.edges, graph.vertices["id"] == graph.edges["src"], "left_anti")
+    out = graph.out_degrees()
+    return graph.vertices.join(out, graph.vertices["id"] == out["src"], "left_anti")
 
 
 def orphan_pages(graph: Graph) -> DataFrame:
-    """Vertices that no edge points to."""
-    return graph.vertices.join(graph.edges, graph.vertices["id"] == graph.edges["dst"], "left_anti")
+    """Vertices that no edge points to (anti-join against pre-aggregated targets)."""
+    inn = graph.in_degrees()
+    return graph.vertices.join(inn, graph.vertices["id"] == inn["dst"], "left_anti")
 
 
 def isolated_pages(graph: Graph) -> DataFrame:

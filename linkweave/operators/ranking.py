@@ -158,11 +158,10 @@ class RankStore:
 
     def commit(self, step: int, stats: StepStats) -> None:
         """Log a step; call only once its state folder is completely written."""
+        # The step number lives in the folder name (step=<k>), as for the states.
         entry = self.spark.createDataFrame(
-            [(step, stats.converged, stats.total_rank, stats.dangling_rank, stats.max_change,
-              stats.max_relative_change)],
-            "step INT, converged BIGINT, total_rank DOUBLE, dangling_rank DOUBLE, max_change DOUBLE, "
-            "max_relative_change DOUBLE",
+            [(stats.converged, stats.total_rank, stats.dangling_rank, stats.max_change, stats.max_relative_change)],
+            "converged BIGINT, total_rank DOUBLE, dangling_rank DOUBLE, max_change DOUBLE, max_relative_change DOUBLE",
         ).withColumn("finished_at", F.current_timestamp())
         entry.coalesce(1).write.mode("overwrite").parquet(self.log_path(step))
 

@@ -23,15 +23,17 @@ The stop decision needs only a handful of scalars per step, collected with
 
 from __future__ import annotations
 
+import json
 import logging
 from dataclasses import dataclass, field
+from datetime import datetime, timezone
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linkweave.operators.graph import Graph
-from linkweave.workdir import new_run_dir
+from linkweave.workdir import new_run_dir, write_small_file
 
 log = logging.getLogger(__name__)
 
@@ -108,7 +110,13 @@ def _state(graph: Graph, ranks: DataFrame) -> DataFrame:
 
 
 def _next_state(state: DataFrame, wedges: DataFrame, n: int, damping: float) -> DataFrame:
-    """``(id, rank, out_degree, prev)`` after one update of ``state``."""
+    """``(id, rank, out_degree, prev)`` after one update of ``state``.
+
+    The cached edges are already hash-partitioned by ``src``, so only the
+    ``N`` rank rows move to join them; shares leave through the one partial
+    aggregate by ``dst``.  Adaptive execution turns either join into a
+    broadcast when its measured size allows.
+    """
     base = (1 - damping) / n
     flow = inflow(state.select("id", "rank"), wedges)
     return state.join(flow, state["id"] == flow["dst"], "left").select(
@@ -140,8 +148,18 @@ def _metrics(epsilon: float):
     ]
 
 
+STATE_SCHEMA = "id STRING, rank DOUBLE, out_degree BIGINT"
+
+# Rows of rank state per written file; sets how many files a step writes.
+ROWS_PER_FILE = 2_000_000
+
+
 class RankStore:
-    """Committed rank states of one run, as Parquet folders plus a commit log."""
+    """Committed rank states of one run: a Parquet folder per step plus a commit log.
+
+    The log holds one small JSON file per committed step, written through the
+    Hadoop file system of the run folder once the step's state is complete.
+    """
 
     def __init__(self, spark: SparkSession, run_dir: str):
         self.spark = spark
@@ -150,26 +168,41 @@ class RankStore:
     def state_path(self, step: int) -> str:
         return f"{self.run_dir}/ranks/step={step}"
 
-    def log_path(self, step: int) -> str:
-        return f"{self.run_dir}/log/step={step}"
+    def log_dir(self) -> str:
+        return f"{self.run_dir}/log"
 
-    def write_state(self, step: int, state: DataFrame) -> None:
-        state.select("id", "rank", "out_degree").write.mode("overwrite").parquet(self.state_path(step))
+    def write_state(self, step: int, state: DataFrame, files: int | None = None) -> None:
+        out = state.select("id", "rank", "out_degree")
+        if files:
+            out = out.coalesce(files)
+        out.write.mode("overwrite").parquet(self.state_path(step))
 
     def commit(self, step: int, stats: StepStats) -> None:
         """Log a step; call only once its state folder is completely written."""
-        # The step number lives in the folder name (step=<k>), as for the states.
-        entry = self.spark.createDataFrame(
-            [(stats.converged, stats.total_rank, stats.dangling_rank, stats.max_change, stats.max_relative_change)],
-            "converged BIGINT, total_rank DOUBLE, dangling_rank DOUBLE, max_change DOUBLE, max_relative_change DOUBLE",
-        ).withColumn("finished_at", F.current_timestamp())
-        entry.coalesce(1).write.mode("overwrite").parquet(self.log_path(step))
+        entry = {
+            "step": step,
+            "converged": stats.converged,
+            "total_rank": stats.total_rank,
+            "dangling_rank": stats.dangling_rank,
+            "max_change": stats.max_change,
+            "max_relative_change": stats.max_relative_change,
+            "finished_at": datetime.now(timezone.utc).isoformat(),
+        }
+        write_small_file(self.spark, f"{self.log_dir()}/step-{step:08d}.json", json.dumps(entry) + "\n")
 
     def read(self, step: int) -> DataFrame:
-        return self.spark.read.parquet(self.state_path(step))
+        return self.spark.read.schema(STATE_SCHEMA).parquet(self.state_path(step))
 
     def committed(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.run_dir}/log")
+        """``(step, converged, total_rank, dangling_rank, max_change, max_relative_change, finished_at)``."""
+        return self.spark.read.schema(
+            "step INT, converged BIGINT, total_rank DOUBLE, dangling_rank DOUBLE, max_change DOUBLE, "
+            "max_relative_change DOUBLE, finished_at TIMESTAMP"
+        ).json(self.log_dir())
+
+    def states(self) -> DataFrame:
+        """``(step, id, rank, out_degree)`` of every written step."""
+        return self.spark.read.parquet(f"{self.run_dir}/ranks")
 
 
 def iterate_ranks(
@@ -211,10 +244,12 @@ def iterate_ranks(
 
     vertices = graph.vertices.select("id")
     wedges = weighted_edges(graph)
-    parts = spark.sparkContext.defaultParallelism
-    wedges = wedges.repartition(max(parts, 1), "src").persist(StorageLevel.MEMORY_AND_DISK)
+    # Partitioned like every shuffle by page key, so the per-step joins reuse it.
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    wedges = wedges.repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
     if n is None:
         n = vertices.count()
+    files = max(1, -(-n // ROWS_PER_FILE))
     limit = steps if stop == "fixed" else max_steps
     if stop == "fixed" and steps is None:
         raise ValueError("the fixed stop rule needs steps")
@@ -225,8 +260,7 @@ def iterate_ranks(
         return RankRun(empty, start_step, False, stop, 0, run_dir)
 
     ranks0 = start if start is not None else init_ranks(vertices, n)
-    initial = _state(graph, ranks0.select("id", "rank")).withColumn("prev", F.col("rank"))
-    store.write_state(start_step, initial)
+    store.write_state(start_step, _state(graph, ranks0.select("id", "rank")), files)
     store.commit(start_step, StepStats(start_step, start_converged, 0.0, 0.0, 0.0, 0.0))
     state = store.read(start_step)
 
@@ -239,7 +273,7 @@ def iterate_ranks(
         step += 1
         obs = Observation(f"rank_step_{step}")
         nxt = _next_state(state, wedges, n, damping).observe(obs, *_metrics(epsilon))
-        store.write_state(step, nxt)
+        store.write_state(step, nxt, files)
         m = obs.get
         stats = StepStats(
             step,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkweave.operators import graph as graph_ops
-from linkweave.operators.ranking import iterate_ranks
+from linkweave.operators.ranking import RankStore, iterate_ranks
 from linkweave.operators.report import rank_order, top_k
 from linkweave.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
 from linkweave.operators.validate import validate_edge_list
@@ -128,16 +128,12 @@ def ranking_trace_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-step converged count, total rank and rank held by pages without outlinks."""
     graph = _graph(spark, data_dir)
     run = iterate_ranks(graph, stop="plateau")
-    committed = spark.read.parquet(join_path(run.run_dir, "log")).select("step", "converged")
-    sums = (
-        spark.read.parquet(join_path(run.run_dir, "ranks"))
-        .groupBy("step")
-        .agg(
-            F.sum("rank").alias("total_rank"),
-            F.coalesce(F.sum(F.when(F.col("out_degree") == 0, F.col("rank"))), F.lit(0.0)).alias("dangling_rank"),
-        )
+    store = RankStore(spark, run.run_dir)
+    sums = store.states().groupBy("step").agg(
+        F.sum("rank").alias("total_rank"),
+        F.coalesce(F.sum(F.when(F.col("out_degree") == 0, F.col("rank"))), F.lit(0.0)).alias("dangling_rank"),
     )
-    return committed.join(sums, "step").select(
+    return store.committed().select("step", "converged").join(sums, "step").select(
         F.col("step").cast("int"), F.col("converged").cast("long"), "total_rank", "dangling_rank"
     )
 

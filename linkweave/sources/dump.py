@@ -38,6 +38,8 @@ _TAG = r"</?page>"
 
 _UNBOUNDED = Window.unboundedPreceding
 
+_PIECES = "array<struct<rec:bigint,sub:int,text:string,is_head:boolean,ordinal:bigint>>"
+
 
 @dataclass(frozen=True)
 class Framing:
@@ -210,78 +212,81 @@ def frame_dump(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> Fram
         "ord_base", F.col("end_offset") + F.coalesce(F.sum("ends").over(earlier), F.lit(0))
     )
 
-    # Records that open and close inside one line.
-    inline = (
-        lined.where(tagged_line & (F.col("n_inline") > 0))
-        .select(
-            "file",
-            "line_no",
-            "ord_base",
-            "closes",
-            F.posexplode(F.regexp_extract_all("line", F.lit(_INLINE_RECORD), 0)).alias("pos", "xml"),
+    # Every line yields pieces: whole records that open and close inside it,
+    # the tail of a record starting on it, the head of the record it closes,
+    # or the whole line when it lies inside a record.  A record is keyed by
+    # its start line and, for records inside one line, its place there.
+    def piece(rec, sub, text, is_head, ordinal):
+        return F.struct(
+            rec.cast("long").alias("rec"),
+            sub.cast("int").alias("sub"),
+            text.alias("text"),
+            is_head.alias("is_head"),
+            ordinal.cast("long").alias("ordinal"),
         )
-        .select(
-            "file",
-            (F.col("ord_base") + F.col("closes").cast("long") + F.col("pos") + 1).alias("ordinal"),
-            F.col("line_no").alias("start_line"),
-            "xml",
-        )
-    )
 
-    # Pieces of records that span lines: the tail of the start line, whole
-    # lines in between and the head of the closing line.
+    no_ordinal = F.lit(None)
     head = F.when(
         F.col("closes"),
-        F.struct(
-            F.col("open_rec").alias("rec"),
-            F.concat(F.substring_index("line", PAGE_END, 1), F.lit(PAGE_END)).alias("text"),
-            F.lit(True).alias("is_head"),
-            (F.col("ord_base") + 1).alias("ordinal"),
+        piece(
+            F.col("open_rec"),
+            F.lit(0),
+            F.concat(F.substring_index("line", PAGE_END, 1), F.lit(PAGE_END)),
+            F.lit(True),
+            F.col("ord_base") + 1,
         ),
     )
     tail = F.when(
         tagged_line & (F.col("last_kind") == "S"),
-        F.struct(
-            F.col("line_no").alias("rec"),
-            F.concat(F.lit(PAGE_START), F.substring_index("line", PAGE_START, -1)).alias("text"),
-            F.lit(False).alias("is_head"),
-            F.lit(None).cast("long").alias("ordinal"),
+        piece(
+            F.col("line_no"),
+            F.lit(0),
+            F.concat(F.lit(PAGE_START), F.substring_index("line", PAGE_START, -1)),
+            F.lit(False),
+            no_ordinal,
         ),
     )
     middle = F.when(
         ~tagged_line & (F.col("open_rec") >= 0),
-        F.struct(
-            F.col("open_rec").alias("rec"),
-            F.col("line").alias("text"),
-            F.lit(False).alias("is_head"),
-            F.lit(None).cast("long").alias("ordinal"),
-        ),
+        piece(F.col("open_rec"), F.lit(0), F.col("line"), F.lit(False), no_ordinal),
     )
-    pieces = (
-        lined.select(
-            "file", "chunk", "line_no", F.explode(F.filter(F.array(head, tail, middle), lambda p: p.isNotNull())).alias("p")
+    first_inline = F.col("ord_base") + F.col("closes").cast("long") + 1
+    inline = F.when(
+        tagged_line & (F.col("n_inline") > 0),
+        F.transform(
+            F.regexp_extract_all("line", F.lit(_INLINE_RECORD), 0),
+            lambda text, i: piece(F.col("line_no"), i + 1, text, F.lit(True), first_inline + i),
+        ),
+    ).otherwise(F.array().cast(_PIECES))
+    spanning_pieces = F.filter(F.array(head, tail, middle), lambda p: p.isNotNull())
+    pieces = lined.select(
+        "file", "chunk", "line_no", F.explode(F.concat(spanning_pieces, inline)).alias("p")
+    ).select("file", "chunk", "line_no", "p.*")
+
+    def assemble(df: DataFrame, keys: list[str]) -> DataFrame:
+        return (
+            df.groupBy(*keys)
+            .agg(
+                F.array_sort(F.collect_list(F.struct(F.col("line_no").alias("o"), F.col("text").alias("t")))).alias("ps"),
+                F.bool_or("is_head").alias("is_head"),
+                F.max("ordinal").alias("ordinal"),
+                F.min("line_no").alias("line_no"),
+            )
+            .withColumn("text", F.array_join(F.transform("ps", lambda p: p["t"]), "\n"))
+            .drop("ps")
         )
-        .select("file", "chunk", "line_no", "p.*")
-    )
 
-    def assemble(df: DataFrame, keys: list[str], order: str) -> DataFrame:
-        return df.groupBy(*keys).agg(
-            F.array_sort(F.collect_list(F.struct(F.col(order).alias("o"), F.col("text").alias("t")))).alias("ps"),
-            F.bool_or("is_head").alias("is_head"),
-            F.max("ordinal").alias("ordinal"),
-            F.min(order).alias("line_no"),
-        ).withColumn("text", F.array_join(F.transform("ps", lambda p: p["t"]), "\n")).drop("ps")
-
-    # Grouping by (file, chunk, rec) keeps the (file, chunk) partitioning of the
-    # window, so records inside one chunk need no further shuffle.
-    parts = assemble(pieces, ["file", "chunk", "rec"], "line_no")
+    # Grouping by (file, chunk, rec, sub) keeps the (file, chunk) partitioning
+    # of the window, so records inside one chunk need no further shuffle; only
+    # pieces of records that cross a chunk boundary are regrouped.
+    parts = assemble(pieces, ["file", "chunk", "rec", "sub"])
     in_chunk = (F.floor(F.col("rec") / chunk_lines) == F.col("chunk")) & F.col("is_head")
-    whole = parts.where(in_chunk)
-    crossing = assemble(parts.where(~in_chunk), ["file", "rec"], "line_no").where(F.col("is_head"))
-    spanning = whole.unionByName(crossing.withColumn("chunk", F.lit(None).cast("long"))).select(
+    whole = parts.where(in_chunk).drop("chunk")
+    crossing = assemble(parts.where(~in_chunk), ["file", "rec", "sub"]).where(F.col("is_head"))
+    records = whole.unionByName(crossing).select(
         "file", "ordinal", F.col("rec").alias("start_line"), F.col("text").alias("xml")
     )
-    return Framing(records=inline.unionByName(spanning), unclosed=unclosed)
+    return Framing(records=records, unclosed=unclosed)
 
 
 def scan_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:

@@ -35,3 +35,19 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 def join_path(prefix: str, name: str) -> str:
     """Join an output prefix and a name whether or not the prefix ends in a slash."""
     return prefix.rstrip("/") + "/" + name
+
+
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text file (a log entry) through the Hadoop file system of ``path``.
+
+    Used for a few bytes of bookkeeping per step, where a distributed write
+    job would cost far more than the data.
+    """
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = fs.create(target, True)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()

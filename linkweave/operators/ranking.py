@@ -101,14 +101,48 @@ def rank_step(ranks: DataFrame, wedges: DataFrame, n: int, damping: float = DAMP
     )
 
 
-def _state(graph: Graph, ranks: DataFrame) -> DataFrame:
+def _state(out_degrees: DataFrame, ranks: DataFrame) -> DataFrame:
     """``(id, rank, out_degree)``: ranks with each page's out-degree (0 if dangling)."""
-    out = graph.out_degrees()
-    return ranks.join(out, ranks["id"] == out["src"], "left").select(
+    return ranks.join(out_degrees, ranks["id"] == out_degrees["src"], "left").select(
         "id", "rank", F.coalesce("out_degree", F.lit(0)).cast("long").alias("out_degree")
     )
 
 
+@dataclass(frozen=True)
+class _IndexedGraph:
+    """The graph with every page numbered by a unique 64-bit id.
+
+    Titles are mapped to numbers once per run; every step then joins,
+    shuffles and sums on 8-byte keys instead of strings, and the titles come
+    back by one join at the end.
+    """
+
+    ids: DataFrame  # (id, vid)
+    wedges: DataFrame  # (src, dst, out_degree) on vids
+    out_degrees: DataFrame  # (src, out_degree) on vids
+
+
+def _index(graph: Graph, folder: str, parts: int) -> _IndexedGraph:
+    spark = graph.vertices.sparkSession
+    # Written once so that the numbering stays fixed for the whole run.
+    graph.vertices.select("id").withColumn("vid", F.monotonically_increasing_id()).write.mode(
+        "overwrite"
+    ).parquet(folder)
+    ids = spark.read.parquet(folder)
+    src = ids.select(F.col("id").alias("src_id"), F.col("vid").alias("src"))
+    dst = ids.select(F.col("id").alias("dst_id"), F.col("vid").alias("dst"))
+    edges = (
+        graph.edges.join(src, graph.edges["src"] == src["src_id"])
+        .select(src["src"], graph.edges["dst"].alias("dst_id"))
+        .join(dst, "dst_id")
+        .select("src", "dst")
+    )
+    out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
+    # Partitioned like every shuffle on the page key, so each step only moves ranks.
+    wedges = edges.join(out, "src").repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    return _IndexedGraph(ids, wedges, out)
+
+
 def _next_state(state: DataFrame, wedges: DataFrame, n: int, damping: float) -> DataFrame:
     """``(id, rank, out_degree, prev)`` after one update of ``state``.
 
@@ -148,10 +182,7 @@ def _metrics(epsilon: float):
     ]
 
 
-STATE_SCHEMA = "id STRING, rank DOUBLE, out_degree BIGINT"
-
-# Rows of rank state per written file; sets how many files a step writes.
-ROWS_PER_FILE = 2_000_000
+STATE_SCHEMA = "id BIGINT, rank DOUBLE, out_degree BIGINT"
 
 
 class RankStore:
@@ -171,11 +202,8 @@ class RankStore:
     def log_dir(self) -> str:
         return f"{self.run_dir}/log"
 
-    def write_state(self, step: int, state: DataFrame, files: int | None = None) -> None:
-        out = state.select("id", "rank", "out_degree")
-        if files:
-            out = out.coalesce(files)
-        out.write.mode("overwrite").parquet(self.state_path(step))
+    def write_state(self, step: int, state: DataFrame) -> None:
+        state.select("id", "rank", "out_degree").write.mode("overwrite").parquet(self.state_path(step))
 
     def commit(self, step: int, stats: StepStats) -> None:
         """Log a step; call only once its state folder is completely written."""
@@ -243,24 +271,21 @@ def iterate_ranks(
     store = RankStore(spark, run_dir)
 
     vertices = graph.vertices.select("id")
-    wedges = weighted_edges(graph)
-    # Partitioned like every shuffle by page key, so the per-step joins reuse it.
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    wedges = wedges.repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
     if n is None:
         n = vertices.count()
-    files = max(1, -(-n // ROWS_PER_FILE))
     limit = steps if stop == "fixed" else max_steps
     if stop == "fixed" and steps is None:
         raise ValueError("the fixed stop rule needs steps")
-
     if n == 0:
-        empty = vertices.select("id", F.lit(0.0).alias("rank"))
-        wedges.unpersist()
-        return RankRun(empty, start_step, False, stop, 0, run_dir)
+        return RankRun(vertices.select("id", F.lit(0.0).alias("rank")), start_step, False, stop, 0, run_dir)
+
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    indexed = _index(graph, f"{store.run_dir}/vertex_ids", parts)
+    wedges = indexed.wedges
 
     ranks0 = start if start is not None else init_ranks(vertices, n)
-    store.write_state(start_step, _state(graph, ranks0.select("id", "rank")), files)
+    ranks0 = ranks0.join(indexed.ids, "id").select(F.col("vid").alias("id"), "rank")
+    store.write_state(start_step, _state(indexed.out_degrees, ranks0))
     store.commit(start_step, StepStats(start_step, start_converged, 0.0, 0.0, 0.0, 0.0))
     state = store.read(start_step)
 
@@ -273,7 +298,7 @@ def iterate_ranks(
         step += 1
         obs = Observation(f"rank_step_{step}")
         nxt = _next_state(state, wedges, n, damping).observe(obs, *_metrics(epsilon))
-        store.write_state(step, nxt, files)
+        store.write_state(step, nxt)
         m = obs.get
         stats = StepStats(
             step,
@@ -301,4 +326,5 @@ def iterate_ranks(
     if capped:
         log.warning("ranking stopped at the cap of %d steps without meeting the %s rule", limit, stop)
     log.info("ranking stopped after step %d (rule %s, capped=%s)", step, stop, capped)
-    return RankRun(state.select("id", "rank"), step, capped, stop, n, run_dir, trace)
+    titled = state.join(indexed.ids, state["id"] == indexed.ids["vid"]).select(indexed.ids["id"], "rank")
+    return RankRun(titled, step, capped, stop, n, run_dir, trace)

@@ -184,7 +184,6 @@ EDGES_TO_ADJACENCY_SQL = """
 SELECT src AS id, coalesce(list_sort(list(dst) FILTER (WHERE dst IS NOT NULL AND dst <> '')), []) AS outlinks
 FROM wiki_edges GROUP BY src
 """
-APPROX_DISTINCT_TARGETS_SQL = "SELECT count(DISTINCT dst)::DOUBLE AS n_targets FROM wiki_edges"
 
 # -- adjacency lists ---------------------------------------------------------
 
@@ -286,6 +285,7 @@ FROM ranked WHERE rank >= 5.0::DOUBLE / ({n_from})
 
 
 LINK_RANK_PLATEAU_SQL = ranking_sql(EDGE_GRAPH_CTE, "plateau") + "SELECT id, rank, steps FROM ranked"
+PAGERANK_SQL = LINK_RANK_PLATEAU_SQL
 LINK_RANK_TOLERANCE_SQL = ranking_sql(EDGE_GRAPH_CTE, "tolerance") + (
     "SELECT id, rank, steps, steps = 200 AND (SELECT m FROM moves WHERE step = 200) > 1e-8 AS capped FROM ranked"
 )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linkweave.operators.graph import graph_from_edge_list
-from linkweave.operators.ranking import EPSILON, iterate_ranks
+from linkweave.operators.ranking import iterate_ranks
 from linkweave.workdir import join_path
 
 EDGES_SCHEMA = "src STRING, dst STRING"
@@ -52,13 +52,14 @@ def in_degree_result(spark: SparkSession, sink_dir: str) -> DataFrame:
 
 def start_rank_refresh_stream(
     spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str, *,
-    files_per_batch: int = 1, available_now: bool = True, epsilon: float = EPSILON,
+    files_per_batch: int = 1, available_now: bool = True, relative_tolerance: float = 1e-4,
 ) -> StreamingQuery:
     """Append each batch to the edge store, then re-rank the grown graph.
 
     Ranking is warm-started from the previous batch's ranks (new pages start
-    at 1/N) and runs to the tolerance stop, so each refresh costs only the
-    steps the new links disturb.
+    at 1/N) and stops once no page moves by more than ``relative_tolerance``
+    of its rank in a step, so a refresh costs only the steps the new links
+    disturb.  Ranks of the final refresh cover every link of the stream.
     """
     edges_dir = join_path(sink_dir, "edges")
     ranks_dir = join_path(sink_dir, "ranks")
@@ -73,7 +74,13 @@ def start_rank_refresh_stream(
             start = graph.vertices.join(previous, "id", "left").select(
                 "id", F.coalesce("rank", F.lit(1.0 / n if n else 0.0)).alias("rank")
             )
-        run = iterate_ranks(graph, stop="tolerance", epsilon=epsilon, start=start, run_dir=join_path(sink_dir, f"_runs/batch_id={batch_id}"))
+        run = iterate_ranks(
+            graph,
+            stop="relative",
+            relative_tolerance=relative_tolerance,
+            start=start,
+            run_dir=join_path(sink_dir, f"_runs/batch_id={batch_id}"),
+        )
         run.ranks.withColumn("steps", F.lit(run.steps)).write.mode("overwrite").parquet(
             join_path(ranks_dir, f"batch_id={batch_id}")
         )

@@ -108,6 +108,16 @@ def _state(out_degrees: DataFrame, ranks: DataFrame) -> DataFrame:
     )
 
 
+# Sources with more edges than this share of all edges are spread over all
+# tasks instead of sitting in their hash partition (see _index).
+HOT_SHARE = 1e-4
+# A source with fewer edges than this never strains one task.
+MIN_HOT_DEGREE = 100_000
+# At most this many sources are treated as hot, so their rank table has a
+# proven bound and can be broadcast.
+MAX_HOT_SOURCES = 10_000
+
+
 @dataclass(frozen=True)
 class _IndexedGraph:
     """The graph with every page numbered by a unique 64-bit id.
@@ -115,20 +125,29 @@ class _IndexedGraph:
     Titles are mapped to numbers once per run; every step then joins,
     shuffles and sums on 8-byte keys instead of strings, and the titles come
     back by one join at the end.
+
+    Edges are cached in two parts.  Edges of ordinary sources are
+    hash-partitioned by source, so a step only moves the rank rows to them.
+    Edges of hot sources (out-degree above ``hot_degree``; at most
+    ``MAX_HOT_SOURCES`` of them) are spread evenly over all partitions, and
+    their sources' ranks reach them by broadcast, so no task carries a hot
+    source's whole edge list.
     """
 
     ids: DataFrame  # (id, vid)
-    wedges: DataFrame  # (src, dst, out_degree) on vids
+    wedges: DataFrame  # (src, dst, out_degree) on vids, ordinary sources
+    hot_wedges: DataFrame | None  # (src, dst, out_degree) on vids, hot sources; None if there are none
+    hot_sources: DataFrame  # (src) of hot sources
     out_degrees: DataFrame  # (src, out_degree) on vids
 
 
-def _index(graph: Graph, folder: str, parts: int) -> _IndexedGraph:
+def _index(graph: Graph, folder: str, parts: int, hot_degree: int | None = None) -> _IndexedGraph:
     spark = graph.vertices.sparkSession
     # Written once so that the numbering stays fixed for the whole run.
     graph.vertices.select("id").withColumn("vid", F.monotonically_increasing_id()).write.mode(
         "overwrite"
-    ).parquet(folder)
-    ids = spark.read.parquet(folder)
+    ).parquet(f"{folder}/vertex_ids")
+    ids = spark.read.parquet(f"{folder}/vertex_ids")
     src = ids.select(F.col("id").alias("src_id"), F.col("vid").alias("src"))
     dst = ids.select(F.col("id").alias("dst_id"), F.col("vid").alias("dst"))
     edges = (
@@ -137,22 +156,50 @@ def _index(graph: Graph, folder: str, parts: int) -> _IndexedGraph:
         .join(dst, "dst_id")
         .select("src", "dst")
     )
-    out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
-    # Partitioned like every shuffle on the page key, so each step only moves ranks.
-    wedges = edges.join(out, "src").repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
-    return _IndexedGraph(ids, wedges, out)
-
-
-def _next_state(state: DataFrame, wedges: DataFrame, n: int, damping: float) -> DataFrame:
+    # Out-degrees are written once; they decide the hot sources and are
+    # reused by every step.
+    edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree")).write.mode("overwrite").parquet(
+        f"{folder}/out_degrees"
+    )
+    out = spark.read.parquet(f"{folder}/out_degrees")
+    if hot_degree is None:
+        total = out.agg(F.sum("out_degree")).first()[0] or 0
+        hot_degree = max(int(total * HOT_SHARE), MIN_HOT_DEGREE)
+    # The MAX_HOT_SOURCES largest sources above the bound: a bounded table.
+    hot = (
+        out.where(F.col("out_degree") > hot_degree)
+        .orderBy(F.desc("out_degree"), "src")
+        .limit(MAX_HOT_SOURCES)
+        .select("src")
+    )
+    hot.write.mode("overwrite").parquet(f"{folder}/hot_sources")
+    hot = spark.read.parquet(f"{folder}/hot_sources")
+    weighted = edges.join(out, "src")
+    level = StorageLevel.MEMORY_AND_DISK
+    if hot.count() == 0:
+        # Partitioned like every shuffle on the page key, so each step only moves ranks.
+        return _IndexedGraph(ids, weighted.repartition(parts, "src").persist(level), None, hot, out)
+    ordinary = weighted.join(F.broadcast(hot), "src", "left_anti").repartition(parts, "src").persist(level)
+    spread = weighted.join(F.broadcast(hot), "src", "left_semi").repartition(parts).persist(level)
+    return _IndexedGraph(ids, ordinary, spread, hot, out)
+
+
+def _next_state(state: DataFrame, graph: _IndexedGraph, n: int, damping: float) -> DataFrame:
     """``(id, rank, out_degree, prev)`` after one update of ``state``.
 
-    The cached edges are already hash-partitioned by ``src``, so only the
-    ``N`` rank rows move to join them; shares leave through the one partial
-    aggregate by ``dst``.  Adaptive execution turns either join into a
-    broadcast when its measured size allows.
+    The ordinary edges are already hash-partitioned by ``src``, so only the
+    ``N`` rank rows move to join them; hot sources' ranks (a bounded table)
+    are broadcast to their spread edges.  Shares leave through the one
+    partial aggregate by ``dst``.
     """
     base = (1 - damping) / n
-    flow = inflow(state.select("id", "rank"), wedges)
+    ranks = state.select(F.col("id").alias("src"), "rank")
+    share = (F.col("rank") / F.col("out_degree")).alias("share")
+    shares = graph.wedges.join(ranks, "src").select("dst", share)
+    if graph.hot_wedges is not None:
+        hot_ranks = F.broadcast(ranks.join(F.broadcast(graph.hot_sources), "src", "left_semi"))
+        shares = shares.unionByName(graph.hot_wedges.join(hot_ranks, "src").select("dst", share))
+    flow = shares.groupBy("dst").agg(F.sum("share").alias("inflow"))
     return state.join(flow, state["id"] == flow["dst"], "left").select(
         "id",
         (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
@@ -247,6 +294,7 @@ def iterate_ranks(
     start_step: int = 0,
     start_converged: int = 0,
     n: int | None = None,
+    hot_degree: int | None = None,
 ) -> RankRun:
     """Iterate the damped update until the stop rule fires.
 
@@ -262,7 +310,8 @@ def iterate_ranks(
 
     Any rule also stops after ``max_steps`` updates; ``capped`` tells whether
     that cap ended the run.  ``start`` resumes from given ranks ``(id, rank)``
-    at ``start_step`` instead of ``1/N``.
+    at ``start_step`` instead of ``1/N``.  ``hot_degree`` overrides the
+    out-degree above which a source's edges are spread over all tasks.
     """
     if stop not in STOP_RULES:
         raise ValueError(f"unknown stop rule {stop!r}; expected one of {STOP_RULES}")
@@ -280,8 +329,7 @@ def iterate_ranks(
         return RankRun(vertices.select("id", F.lit(0.0).alias("rank")), start_step, False, stop, 0, run_dir)
 
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    indexed = _index(graph, f"{store.run_dir}/vertex_ids", parts)
-    wedges = indexed.wedges
+    indexed = _index(graph, store.run_dir, parts, hot_degree)
 
     ranks0 = start if start is not None else init_ranks(vertices, n)
     ranks0 = ranks0.join(indexed.ids, "id").select(F.col("vid").alias("id"), "rank")
@@ -297,7 +345,7 @@ def iterate_ranks(
     while not done:
         step += 1
         obs = Observation(f"rank_step_{step}")
-        nxt = _next_state(state, wedges, n, damping).observe(obs, *_metrics(epsilon))
+        nxt = _next_state(state, indexed, n, damping).observe(obs, *_metrics(epsilon))
         store.write_state(step, nxt)
         m = obs.get
         stats = StepStats(
@@ -322,7 +370,9 @@ def iterate_ranks(
         if not done and step - start_step >= limit:
             capped = stop != "fixed"
             done = True
-    wedges.unpersist()
+    indexed.wedges.unpersist()
+    if indexed.hot_wedges is not None:
+        indexed.hot_wedges.unpersist()
     if capped:
         log.warning("ranking stopped at the cap of %d steps without meeting the %s rule", limit, stop)
     log.info("ranking stopped after step %d (rule %s, capped=%s)", step, stop, capped)

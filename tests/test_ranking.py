@@ -112,3 +112,19 @@ def test_empty_graph(spark):
     empty = spark.createDataFrame([], "id STRING")
     run = iterate_ranks(Graph(empty, spark.createDataFrame([], "src STRING, dst STRING")))
     assert run.n == 0 and run.ranks.count() == 0
+
+
+def test_hot_sources_give_the_same_ranks(spark):
+    vertices = [f"p{i}" for i in range(60)]
+    rnd = random.Random(13)
+    # Made-up skew: one source links to most pages, a few others to many.
+    edges = {("p0", v) for v in vertices[1:]} | {(f"p{i}", rnd.choice(vertices)) for i in range(1, 60) for _ in range(3)}
+    edges = {(a, b) for a, b in edges if a != b}
+    graph = graph_from(spark, vertices, edges)
+    plain = iterate_ranks(graph, stop="fixed", steps=7, hot_degree=10**9)
+    spread = iterate_ranks(graph, stop="fixed", steps=7, hot_degree=2)
+    a = {r.id: r.rank for r in plain.ranks.collect()}
+    b = {r.id: r.rank for r in spread.ranks.collect()}
+    expected, _, _ = rank(set(vertices), edges, stop="fixed", steps=7)
+    assert all(abs(a[v] - b[v]) <= 1e-15 and abs(a[v] - expected[v]) <= 1e-12 for v in vertices)
+    assert [s.converged for s in plain.trace] == [s.converged for s in spread.trace]

@@ -128,3 +128,18 @@ def test_hot_sources_give_the_same_ranks(spark):
     expected, _, _ = rank(set(vertices), edges, stop="fixed", steps=7)
     assert all(abs(a[v] - b[v]) <= 1e-15 and abs(a[v] - expected[v]) <= 1e-12 for v in vertices)
     assert [s.converged for s in plain.trace] == [s.converged for s in spread.trace]
+
+
+def test_relative_stop_stays_within_two_percent_of_converged_ranks(spark):
+    rnd = random.Random(21)
+    vertices = [f"p{i}" for i in range(80)]
+    # Made-up skewed links: a popular page, a chain and random links.
+    edges = {(v, "p0") for v in vertices[1::2]} | {(vertices[i], vertices[i + 1]) for i in range(79)}
+    edges |= {(rnd.choice(vertices), rnd.choice(vertices)) for _ in range(150)}
+    edges = {(a, b) for a, b in edges if a != b}
+    graph = graph_from(spark, vertices, edges)
+    cheap = iterate_ranks(graph, stop="relative", relative_tolerance=1e-3)
+    exact, k, _ = rank(set(vertices), edges, stop="tolerance")
+    got = {r.id: r.rank for r in cheap.ranks.collect()}
+    assert cheap.steps < k
+    assert all(abs(got[v] - exact[v]) <= 0.02 * exact[v] for v in vertices)

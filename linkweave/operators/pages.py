@@ -44,19 +44,26 @@ def normalize_keys(records: DataFrame, ids: Sequence[str] = RECORD_ID) -> DataFr
     return titles.unionByName(links).withColumn("norm", page_key(F.col("raw")))
 
 
-def page_targets(records: DataFrame, ids: Sequence[str] = RECORD_ID) -> DataFrame:
-    """The narrow page form ``(ids..., raw_title, src, targets)``.
+def record_targets(records: DataFrame, ids: Sequence[str] = RECORD_ID) -> DataFrame:
+    """The narrow form of every record ``(ids..., raw_title, src, targets)``.
 
-    One row per record with a title: ``src`` is the title key and ``targets``
-    the keys of its link occurrences in text order, repeats included.  Records
-    without a title are dropped with their links.  This is the only part of
-    the pipeline that reads the XML text; persist it and build everything else
-    from it.
+    ``raw_title`` and ``src`` (the title key) are NULL for records without a
+    title; ``targets`` holds the keys of the record's link occurrences in text
+    order, repeats included.  This is the only part of the pipeline that reads
+    the XML text; persist it and build everything else from it.
     """
     title = first_title(F.col("xml"))
-    return records.where(title.isNotNull()).select(
+    return records.select(
         *ids,
         title.alias("raw_title"),
         page_key(title).alias("src"),
         F.transform(link_targets(first_body(F.col("xml"))), page_key).alias("targets"),
     )
+
+
+def page_targets(records: DataFrame, ids: Sequence[str] = RECORD_ID) -> DataFrame:
+    """The narrow page form: ``record_targets`` of the records with a title.
+
+    Records without a title are dropped with their links.
+    """
+    return record_targets(records, ids).where(F.col("src").isNotNull())

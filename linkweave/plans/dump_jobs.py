@@ -78,9 +78,10 @@ def count_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dump_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = _records(spark, data_dir)
-    pages = page_ops.page_targets(records).persist(StorageLevel.MEMORY_AND_DISK)
-    return profile.dump_summary(records, pages, graph_from_pages(pages))
+    """One framing pass: the narrow form of all records gives the record count and the pages."""
+    narrow = page_ops.record_targets(_records(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    pages = narrow.where(F.col("src").isNotNull())
+    return profile.dump_summary(narrow, pages, graph_from_pages(pages))
 
 
 def page_link_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:

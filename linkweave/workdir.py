@@ -43,10 +43,18 @@ def write_small_file(spark: SparkSession, path: str, text: str) -> None:
     Used for a few bytes of bookkeeping per step, where a distributed write
     job would cost far more than the data.
     """
-    jvm = spark.sparkContext._jvm
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+    except Exception:
+        jvm = None
+    if jvm is None:
+        # Sessions without access to the JVM (such as remote clients) write
+        # the same text as a one-line text folder.
+        spark.createDataFrame([(text.rstrip("\n"),)], "value STRING").coalesce(1).write.mode("overwrite").text(path)
+        return
     target = jvm.org.apache.hadoop.fs.Path(path)
-    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    stream = fs.create(target, True)
+    stream = target.getFileSystem(conf).create(target, True)
     try:
         stream.write(bytearray(text.encode("utf-8")))
     finally:

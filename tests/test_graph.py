@@ -77,3 +77,16 @@ def test_adjacency_graph_merges_repeated_ids(spark):
     graph = G.graph_from_adjacency(spark.createDataFrame(rows, "id STRING, outlinks ARRAY<STRING>"))
     assert graph.vertices.count() == 3
     assert sorted((r.src, r.dst) for r in graph.edges.collect()) == [("A", "B"), ("A", "C")]
+
+
+def test_incremental_refresh_replaces_links_of_refreshed_pages(spark):
+    from linkweave.plans.dump_jobs import incremental_dump_refresh
+
+    schema = "src STRING, targets ARRAY<STRING>"
+    base = spark.createDataFrame([("A", ["B", "C"]), ("B", ["A"]), ("C", ["A", "D"])], schema)
+    newer = spark.createDataFrame([("A", ["D"]), ("D", ["B"]), ("A", ["C"])], schema)
+    graph = incremental_dump_refresh(base, newer)
+    assert sorted((r.src, r.dst) for r in graph.edges.collect()) == [
+        ("A", "C"), ("A", "D"), ("B", "A"), ("C", "A"), ("C", "D"), ("D", "B"),
+    ]
+    assert graph.vertices.count() == 4

@@ -10,8 +10,10 @@
 4. publishes the report (rank at least 5/N) in rank order.
 
 Results go under an output prefix as ``PageRank.outlink.out``,
-``PageRank.n.out`` and ``PageRank.out`` folders (one part file each), plus a
-one-row ``run_summary`` table with the step count and whether the cap was hit.
+``PageRank.n.out`` and ``PageRank.out`` folders, plus a one-row
+``run_summary`` table with the step count and whether the cap was hit.  The
+adjacency and ranking folders are written in order by several tasks: their
+part files, read in file-name order, give the lines in order.
 """
 
 from __future__ import annotations
@@ -79,7 +81,9 @@ def rank_and_publish(
     paths = result_paths(out)
     n = graph.vertices.count()
     if publish_adjacency:
-        write_adjacency(graph.adjacency(), paths["adjacency"], single_file=True, order=True)
+        # Range-partitioned by id: parts in file-name order hold ascending ids,
+        # and no task has to hold the whole graph.
+        write_adjacency(graph.adjacency(), paths["adjacency"], order=True)
     write_count_file(spark.createDataFrame([(n,)], "n BIGINT"), paths["count"])
 
     run = iterate_ranks(

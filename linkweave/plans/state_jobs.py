@@ -109,7 +109,8 @@ def export_results(state: DataFrame, commit_log: DataFrame, out: str) -> DataFra
     paths = result_paths(out)
     write_adjacency(c.graph.adjacency(), paths["adjacency"], single_file=True, order=True)
     write_count_file(spark.createDataFrame([(c.n,)], "n BIGINT"), paths["count"])
-    write_ranking(rank_report(c.rows, c.n), paths["ranking"])
+    # One part file each, as downstream readers of these three files expect.
+    write_ranking(rank_report(c.rows, c.n), paths["ranking"], single_file=True)
     return read_published(spark, out)
 
 

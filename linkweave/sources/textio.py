@@ -126,10 +126,13 @@ def ranking_lines(ranking: DataFrame) -> DataFrame:
     return ranking.select("position", guard_plain(line, F.col("id")).alias("value"))
 
 
-def write_ranking(ranking: DataFrame, path: str, single_file: bool = True) -> None:
-    """Ranking lines in position order; one part file unless ``single_file`` is off.
+def write_ranking(ranking: DataFrame, path: str, single_file: bool = False) -> None:
+    """Ranking lines in position order.
 
-    With several part files the order holds across parts in file-name order.
+    The lines are range-partitioned by position, so several tasks write them
+    and the order holds across part files in file-name order.  ``single_file``
+    funnels them into one part file instead, for consumers that need exactly
+    one file; that part is written by one task.
     """
     lines = ranking_lines(ranking).orderBy("position")
     if single_file:

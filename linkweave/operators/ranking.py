@@ -6,12 +6,14 @@ nothing on, so total rank drops below 1 and is never renormalised.
 
 Execution plan of one step:
 
+* pages are numbered once, so every step works on 64-bit keys;
 * the loop-invariant edges, each carrying its source's out-degree, are
-  computed once, partitioned by ``src`` and cached, so no step reshuffles them;
-* the current ranks (``N`` rows) join the edges on ``src``; shares are summed
-  per ``dst`` with a map-side partial aggregate, so a popular target costs one
-  row per task in the only per-step shuffle;
-* the sums are joined back to the ranks by ``id``; every page keeps its row.
+  computed once, partitioned by ``src`` and cached, so no step reshuffles them
+  (edges of very hot sources are spread over all tasks instead);
+* the current ranks (``N`` rows) join the edges on ``src``; the shares and
+  each page's own row are summed per page with a map-side partial aggregate,
+  so a popular target costs one row per task in the only per-step exchange
+  and every page keeps its row without a join back.
 
 Each step's state is written as Parquet under the run folder and read back,
 which cuts the lineage (the plan stays the same size in every step) and lets a
@@ -189,22 +191,29 @@ def _next_state(state: DataFrame, graph: _IndexedGraph, n: int, damping: float)
 
     The ordinary edges are already hash-partitioned by ``src``, so only the
     ``N`` rank rows move to join them; hot sources' ranks (a bounded table)
-    are broadcast to their spread edges.  Shares leave through the one
-    partial aggregate by ``dst``.
+    are broadcast to their spread edges.  Each page's own row joins its
+    incoming shares in one aggregation by page (partial sums map-side), so
+    there is no join back to the ranks: one exchange per step.
     """
     base = (1 - damping) / n
     ranks = state.select(F.col("id").alias("src"), "rank")
     share = (F.col("rank") / F.col("out_degree")).alias("share")
-    shares = graph.wedges.join(ranks, "src").select("dst", share)
+    shares = graph.wedges.join(ranks, "src").select(F.col("dst").alias("id"), share)
     if graph.hot_wedges is not None:
         hot_ranks = F.broadcast(ranks.join(F.broadcast(graph.hot_sources), "src", "left_semi"))
-        shares = shares.unionByName(graph.hot_wedges.join(hot_ranks, "src").select("dst", share))
-    flow = shares.groupBy("dst").agg(F.sum("share").alias("inflow"))
-    return state.join(flow, state["id"] == flow["dst"], "left").select(
+        shares = shares.unionByName(
+            graph.hot_wedges.join(hot_ranks, "src").select(F.col("dst").alias("id"), share)
+        )
+    own = state.select("id", F.lit(0.0).alias("share"), F.col("rank").alias("prev"), "out_degree")
+    rows = own.unionByName(shares, allowMissingColumns=True)
+    summed = rows.groupBy("id").agg(
+        F.sum("share").alias("inflow"), F.max("prev").alias("prev"), F.max("out_degree").alias("out_degree")
+    )
+    return summed.select(
         "id",
-        (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
+        (F.lit(base) + F.lit(damping) * F.col("inflow")).alias("rank"),
         "out_degree",
-        F.col("rank").alias("prev"),
+        "prev",
     )
 
 

@@ -5,8 +5,9 @@ from linkweave.operators.pages import page_targets
 from linkweave.operators.profile import dump_summary
 from linkweave.sources.dump import scan_records
 
-# The small dump of the project's fixtures (made up), cut off in mid-page.
-F2 = """<mediawiki>
+# A small made-up dump with repeated, labelled, self and red links, merged titles,
+# entities and a last page cut off in mid-page.
+SMALL_DUMP = """<mediawiki>
 <siteinfo><title>Not a page</title></siteinfo>
 <page><title>Alpha</title><text xml:space="preserve">[[Beta Page]] [[Beta_Page|again]] [[Alpha]] [[Nowhere]] [[R&amp;D]]</text></page>
 <page><title>Beta Page</title><comment>[[Lonely]]</comment><text>[[File:x.png|see [[Alpha]]]] [[alpha]] [[Alpha#History]]</text></page>
@@ -25,7 +26,7 @@ def dump_graph(spark, text, chunk_lines=3):
 
 
 def test_small_dump_graph(spark):
-    records, pages, graph = dump_graph(spark, F2)
+    records, pages, graph = dump_graph(spark, SMALL_DUMP)
     assert records.count() == 7
     edges = {(r.src, r.dst) for r in graph.edges.collect()}
     assert edges == {
@@ -43,8 +44,8 @@ def test_small_dump_graph(spark):
 
 
 def test_graph_matches_brute_force(spark):
-    _, _, graph = dump_graph(spark, F2, 1)
-    vertices, edges = graph_of([x for _, _, x in frame(F2)])
+    _, _, graph = dump_graph(spark, SMALL_DUMP, 1)
+    vertices, edges = graph_of([x for _, _, x in frame(SMALL_DUMP)])
     assert {r.id for r in graph.vertices.collect()} == vertices
     assert {(r.src, r.dst) for r in graph.edges.collect()} == edges
 

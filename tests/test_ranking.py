@@ -15,7 +15,7 @@ def graph_from(spark, vertices, edges):
 STAR = [f"L{i}" for i in range(9)]
 TWO_WAY = [f"L{i:02d}" for i in range(11)]
 
-# Graph, stop rule, expected step count and expected ranks of the fixtures.
+# Small graphs checked by hand: stop rule, expected step count and expected ranks.
 CASES = [
     ("cycle", ["A", "B", "C"], [("A", "B"), ("B", "C"), ("C", "A")], "plateau", 2, {"A": 1 / 3, "B": 1 / 3}),
     ("cycle", ["A", "B", "C"], [("A", "B"), ("B", "C"), ("C", "A")], "tolerance", 1, {"C": 1 / 3}),
@@ -37,7 +37,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name, vertices, edges, stop, steps, expected", CASES, ids=[f"{c[0]}-{c[3]}" for c in CASES])
-def test_fixture_graphs(spark, name, vertices, edges, stop, steps, expected):
+def test_hand_checked_graphs(spark, name, vertices, edges, stop, steps, expected):
     run = iterate_ranks(graph_from(spark, vertices, edges), stop=stop)
     ranks = {r.id: r.rank for r in run.ranks.collect()}
     assert run.steps == steps and not run.capped

@@ -85,76 +85,79 @@ def _kind_summary(df: DataFrame) -> DataFrame:
     )
 
 
-def _chunk_state(tagged: DataFrame, chunks: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """State carried across chunk boundaries, from the tagged lines only.
-
-    Returns ``(tagged_resolved, chunk_state)``.  ``tagged_resolved`` adds, per
-    tagged line, the kinds of its neighbouring tagged lines in the same file;
-    ``chunk_state`` holds, per chunk of every file, ``carry`` (the line of a
-    record start still open when the chunk begins, else -1) and ``end_offset``
-    (records ended in earlier chunks).
+def _chunks(base: DataFrame) -> DataFrame:
+    """One row per chunk of every file, with the state that crosses chunk boundaries.
+
+    A single aggregation per ``(file, chunk)`` collects the chunk's tagged
+    lines in order (about two per page, at most ``chunk_lines``), and array
+    functions read the chunk's first and last tag and the records closed
+    inside it.  One window per file over these rows (one row per chunk, so a
+    small table) then adds the neighbouring chunks' tags, ``carry`` (the start
+    line of a record still open when the chunk begins, else -1) and
+    ``end_offset`` (records ended in earlier chunks of the file).
     """
-    per_chunk = tagged.groupBy("file", "chunk").agg(
-        F.min_by("first_kind", "line_no").alias("c_first_kind"),
-        F.max_by("last_kind", "line_no").alias("c_last_kind"),
-        F.max("line_no").alias("c_last_line"),
+    tag = F.struct(
+        F.col("line_no"), F.col("first_kind"), F.col("last_kind"), F.col("n_inline"), F.col("n_restarted")
+    )
+    summary = _kind_summary(base.select("file", "chunk", "line_no", _tag_kinds(F.col("line")).alias("kinds")))
+    per_chunk = summary.groupBy("file", "chunk").agg(
+        F.array_sort(F.collect_list(F.when(F.col("kinds").isNotNull(), tag))).alias("tl")
+    )
+    tl = F.col("tl")
+    k = F.size(tl)
+    pairs = F.arrays_zip(
+        F.slice(tl, 1, F.greatest(k - 1, F.lit(0))).alias("a"), F.slice(tl, 2, F.greatest(k - 1, F.lit(0))).alias("b")
+    )
+    inner_closes = F.size(F.filter(pairs, lambda p: (p["a"]["last_kind"] == "S") & (p["b"]["first_kind"] == "E")))
+    per_chunk = per_chunk.select(
+        "file",
+        "chunk",
+        "tl",
+        F.get(tl, 0)["first_kind"].alias("c_first_kind"),
+        F.get(tl, k - 1)["last_kind"].alias("c_last_kind"),
+        F.get(tl, k - 1)["line_no"].alias("c_last_line"),
+        (F.aggregate(tl, F.lit(0), lambda acc, x: acc + x["n_inline"]) + inner_closes).alias("c_inner_ends"),
     )
     by_file = Window.partitionBy("file").orderBy("chunk")
-    by_file_desc = Window.partitionBy("file").orderBy(F.desc("chunk"))
     before = by_file.rowsBetween(_UNBOUNDED, -1)
-    after = by_file_desc.rowsBetween(_UNBOUNDED, -1)
-    neighbours = (
-        chunks.join(per_chunk, ["file", "chunk"], "left")
-        .select(
-            "file",
-            "chunk",
-            F.last("c_last_kind", ignorenulls=True).over(before).alias("prev_kind_c"),
-            F.last("c_last_line", ignorenulls=True).over(before).alias("prev_line_c"),
-            F.last("c_first_kind", ignorenulls=True).over(after).alias("next_kind_c"),
-        )
+    after = Window.partitionBy("file").orderBy(F.desc("chunk")).rowsBetween(_UNBOUNDED, -1)
+    chunks = per_chunk.select(
+        "*",
+        F.last("c_last_kind", ignorenulls=True).over(before).alias("prev_kind_c"),
+        F.last("c_last_line", ignorenulls=True).over(before).alias("prev_line_c"),
+        F.last("c_first_kind", ignorenulls=True).over(after).alias("next_kind_c"),
     )
-
-    local = Window.partitionBy("file", "chunk").orderBy("line_no")
-    resolved = (
-        tagged.join(neighbours, ["file", "chunk"], "left")
-        .select(
-            "file",
-            "chunk",
-            "line_no",
-            "kinds",
-            "first_kind",
-            "last_kind",
-            "n_inline",
-            "n_restarted",
-            F.coalesce(F.lag("last_kind").over(local), F.col("prev_kind_c")).alias("prev_kind"),
-            F.coalesce(F.lead("first_kind").over(local), F.col("next_kind_c")).alias("next_kind"),
-        )
-        .withColumn(
-            "ends",
-            F.col("n_inline") + ((F.col("first_kind") == "E") & (F.col("prev_kind") == "S")).cast("int"),
-        )
+    boundary_close = F.coalesce(
+        ((F.col("c_first_kind") == "E") & (F.col("prev_kind_c") == "S")).cast("long"), F.lit(0)
+    )
+    return chunks.select(
+        "*",
+        F.when(F.col("prev_kind_c") == "S", F.col("prev_line_c")).otherwise(F.lit(-1)).alias("carry"),
+        F.coalesce(F.sum(F.col("c_inner_ends") + boundary_close).over(before), F.lit(0)).alias("end_offset"),
     )
 
-    ends = resolved.groupBy("file", "chunk").agg(F.sum("ends").alias("c_ends"))
-    chunk_state = (
-        chunks.join(per_chunk, ["file", "chunk"], "left")
-        .join(ends, ["file", "chunk"], "left")
-        .select(
-            "file",
-            "chunk",
-            F.coalesce(
-                F.last(
-                    F.when(F.col("c_last_kind") == "S", F.col("c_last_line")).when(
-                        F.col("c_last_kind").isNotNull(), F.lit(-1)
-                    ),
-                    ignorenulls=True,
-                ).over(before),
-                F.lit(-1),
-            ).alias("carry"),
-            F.coalesce(F.sum(F.coalesce("c_ends", F.lit(0))).over(before), F.lit(0)).alias("end_offset"),
-        )
+
+def _unclosed(chunks: DataFrame) -> DataFrame:
+    """``(file, start_line)``, one row per ``<page>`` that is never closed."""
+    tl = F.col("tl")
+    lines = chunks.select(
+        "file", "next_kind_c", "tl", F.posexplode(tl).alias("i", "t")
+    ).select(
+        "file",
+        F.col("t")["line_no"].alias("line_no"),
+        F.col("t")["n_restarted"].alias("n_restarted"),
+        F.col("t")["last_kind"].alias("last_kind"),
+        F.coalesce(F.get(tl, F.col("i") + 1)["first_kind"], F.col("next_kind_c")).alias("next_kind"),
+    )
+    n = F.col("n_restarted") + (
+        (F.col("last_kind") == "S") & (F.coalesce(F.col("next_kind"), F.lit("")) != "E")
+    ).cast("int")
+    return (
+        lines.select("file", "line_no", n.alias("n"))
+        .where(F.col("n") > 0)
+        .select("file", F.col("line_no").alias("start_line"), F.explode(F.sequence(F.lit(1), "n")).alias("_k"))
+        .drop("_k")
     )
-    return resolved, chunk_state
 
 
 def frame_dump(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> Framing:
@@ -171,27 +174,9 @@ def frame_dump(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> Fram
         "line",
         F.floor(F.col("line_no") / chunk_lines).cast("long").alias("chunk"),
     )
-    chunks = base.select("file", "chunk").distinct()
-    tagged = _kind_summary(
-        base.where(_has_tag(F.col("line")))
-        .select("file", "chunk", "line_no", _tag_kinds(F.col("line")).alias("kinds"))
-        .where(F.col("kinds").isNotNull())
-    )
-    resolved, chunk_state = _chunk_state(tagged, chunks)
-
-    unclosed = (
-        resolved.select(
-            "file",
-            "line_no",
-            (
-                F.col("n_restarted")
-                + ((F.col("last_kind") == "S") & (F.coalesce(F.col("next_kind"), F.lit("")) != "E")).cast("int")
-            ).alias("n"),
-        )
-        .where(F.col("n") > 0)
-        .select("file", F.col("line_no").alias("start_line"), F.explode(F.sequence(F.lit(1), "n")).alias("_k"))
-        .drop("_k")
-    )
+    chunks = _chunks(base)
+    chunk_state = chunks.select("file", "chunk", "carry", "end_offset")
+    unclosed = _unclosed(chunks)
 
     # The one shuffle of the line text: by (file, chunk), for the window.
     w = Window.partitionBy("file", "chunk").orderBy("line_no")

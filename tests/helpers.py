@@ -23,6 +23,18 @@ def frame(text: str) -> list[tuple[int, int, str]]:
     return out
 
 
+def unclosed_starts(text: str) -> list[int]:
+    """Start lines of every ``<page>`` that no ``</page>`` closes before the next start."""
+    parts = text.split("<page>")
+    out = []
+    line = 1 + parts[0].count("\n")
+    for part in parts[1:]:
+        if "</page>" not in part:
+            out.append(line)
+        line += part.count("\n")
+    return out
+
+
 def key(raw: str) -> str:
     return raw.replace(" ", "_").replace("&amp;", "&").replace("&quot;", '"')
 

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import lines_of
-from helpers import frame
+from helpers import frame, unclosed_starts
 from linkweave.sources.dump import frame_dump
 
 # A small made-up dump: header, good pages, a page tag with attributes, a
@@ -69,3 +69,20 @@ def test_odd_table_frames_like_brute_force(spark, data_root):
     )
     expected = sorted((r.file, o, s, x) for r in texts for o, s, x in frame(r.t))
     assert got == expected
+
+
+def test_random_tag_layouts_match_brute_force(spark):
+    import random
+
+    rnd = random.Random(17)
+    pieces = ["<page>", "</page>", "<title>T</title>", "<text>[[A]]</text>", "x", "\n", "\n", "<<page>", "<page id=\"2\">"]
+    files = {}
+    for f in range(4):
+        text = "".join(rnd.choice(pieces) for _ in range(rnd.randint(20, 120)))
+        files[f"r{f}.xml"] = text
+    expected = sorted((name, o, s, x) for name, text in files.items() for o, s, x in frame(text))
+    starts = sorted((name, s) for name, text in files.items() for s in unclosed_starts(text))
+    for chunk_lines in (1, 2, 4, 9):
+        got, unclosed = _records(spark, files, chunk_lines)
+        assert got == expected, chunk_lines
+        assert unclosed == starts, chunk_lines

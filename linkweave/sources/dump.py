@@ -19,6 +19,7 @@ regrouped.  No file, however large, is ever processed by a single task.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,10 +32,43 @@ from linkweave.functions.markup import PAGE_END, PAGE_START
 # sorts comfortably inside a task.
 DEFAULT_CHUNK_LINES = 1 << 16
 
-# One page record completely inside one line.  (?s) lets "." cross any line
-# terminator character that may sit inside a line's text.
-_INLINE_RECORD = r"(?s)<page>(?:(?!<page>).)*?</page>"
-_TAG = r"</?page>"
+
+@dataclass(frozen=True)
+class RecordTags:
+    """The literal start and end tags that delimit a record, matched byte for byte.
+
+    The tags must be non-empty, hold no newline, and no match of one may
+    overlap a match of the other (neither contains the other, and no end of
+    one is the beginning of the other), so that scanning a line for both at
+    once finds exactly the occurrences a scan for each alone would.
+    """
+
+    start: str = PAGE_START
+    end: str = PAGE_END
+
+    def __post_init__(self) -> None:
+        a, b = self.start, self.end
+        if not a or not b or "\n" in a or "\n" in b:
+            raise ValueError("record tags must be non-empty and hold no newline")
+        overlap = a in b or b in a or any(
+            a[-k:] == b[:k] or b[-k:] == a[:k] for k in range(1, min(len(a), len(b)))
+        )
+        if overlap:
+            raise ValueError(f"record tags {a!r} and {b!r} can overlap")
+
+    @property
+    def any_tag(self) -> str:
+        return f"{re.escape(self.start)}|{re.escape(self.end)}"
+
+    @property
+    def inline_record(self) -> str:
+        # One record completely inside one line.  (?s) lets "." cross any line
+        # terminator character that may sit inside a line's text.
+        s, e = re.escape(self.start), re.escape(self.end)
+        return f"(?s){s}(?:(?!{s}).)*?{e}"
+
+
+PAGE_TAGS = RecordTags()
 
 _UNBOUNDED = Window.unboundedPreceding
 
@@ -54,20 +88,20 @@ class Framing:
     unclosed: DataFrame
 
 
-def _has_tag(line: Column) -> Column:
-    """Cheap test that a line may hold a page tag."""
-    return line.contains("page>")
+def _has_tag(line: Column, tags: RecordTags) -> Column:
+    """Cheap test that a line may hold a tag."""
+    return line.contains(tags.start) | line.contains(tags.end)
 
 
-def _tag_kinds(line: Column) -> Column:
+def _tag_kinds(line: Column, tags: RecordTags) -> Column:
     """The line's page tags in order, ``S`` for a start and ``E`` for an end.
 
     NULL for lines without a page tag; the regular expression only runs on
     lines that pass the cheap containment test.
     """
-    tags = F.regexp_extract_all(line, F.lit(_TAG), 0)
-    kinds = F.array_join(F.transform(tags, lambda t: F.when(t == PAGE_START, "S").otherwise("E")), "")
-    return F.when(_has_tag(line), F.nullif(kinds, F.lit("")))
+    found = F.regexp_extract_all(line, F.lit(tags.any_tag), 0)
+    kinds = F.array_join(F.transform(found, lambda t: F.when(t == tags.start, "S").otherwise("E")), "")
+    return F.when(_has_tag(line, tags), F.nullif(kinds, F.lit("")))
 
 
 def _kind_summary(df: DataFrame) -> DataFrame:
@@ -85,7 +119,7 @@ def _kind_summary(df: DataFrame) -> DataFrame:
     )
 
 
-def _chunks(base: DataFrame) -> DataFrame:
+def _chunks(base: DataFrame, tags: RecordTags) -> DataFrame:
     """One row per chunk of every file, with the state that crosses chunk boundaries.
 
     A single aggregation per ``(file, chunk)`` collects the chunk's tagged
@@ -99,7 +133,7 @@ def _chunks(base: DataFrame) -> DataFrame:
     tag = F.struct(
         F.col("line_no"), F.col("first_kind"), F.col("last_kind"), F.col("n_inline"), F.col("n_restarted")
     )
-    summary = _kind_summary(base.select("file", "chunk", "line_no", _tag_kinds(F.col("line")).alias("kinds")))
+    summary = _kind_summary(base.select("file", "chunk", "line_no", _tag_kinds(F.col("line"), tags).alias("kinds")))
     per_chunk = summary.groupBy("file", "chunk").agg(
         F.array_sort(F.collect_list(F.when(F.col("kinds").isNotNull(), tag))).alias("tl")
     )
@@ -160,8 +194,10 @@ def _unclosed(chunks: DataFrame) -> DataFrame:
     )
 
 
-def frame_dump(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> Framing:
-    """Frame ``lines(file, line_no, line)`` into page records.
+def frame_dump(
+    lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES, tags: RecordTags = PAGE_TAGS
+) -> Framing:
+    """Frame ``lines(file, line_no, line)`` into records delimited by ``tags``.
 
     The result does not depend on ``chunk_lines``; it only sets how many lines
     one framing task sorts.
@@ -174,7 +210,7 @@ def frame_dump(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> Fram
         "line",
         F.floor(F.col("line_no") / chunk_lines).cast("long").alias("chunk"),
     )
-    chunks = _chunks(base)
+    chunks = _chunks(base, tags)
     chunk_state = chunks.select("file", "chunk", "carry", "end_offset")
     unclosed = _unclosed(chunks)
 
@@ -182,7 +218,7 @@ def frame_dump(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> Fram
     w = Window.partitionBy("file", "chunk").orderBy("line_no")
     earlier = w.rowsBetween(_UNBOUNDED, -1)
     lined = _kind_summary(
-        base.select("*", _tag_kinds(F.col("line")).alias("kinds")).join(chunk_state, ["file", "chunk"], "left")
+        base.select("*", _tag_kinds(F.col("line"), tags).alias("kinds")).join(chunk_state, ["file", "chunk"], "left")
     )
     tagged_line = F.col("kinds").isNotNull()
     marker = F.when(tagged_line, F.when(F.col("last_kind") == "S", F.col("line_no")).otherwise(F.lit(-1)))
@@ -216,7 +252,7 @@ def frame_dump(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> Fram
         piece(
             F.col("open_rec"),
             F.lit(0),
-            F.concat(F.substring_index("line", PAGE_END, 1), F.lit(PAGE_END)),
+            F.concat(F.substring_index("line", tags.end, 1), F.lit(tags.end)),
             F.lit(True),
             F.col("ord_base") + 1,
         ),
@@ -226,7 +262,7 @@ def frame_dump(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> Fram
         piece(
             F.col("line_no"),
             F.lit(0),
-            F.concat(F.lit(PAGE_START), F.substring_index("line", PAGE_START, -1)),
+            F.concat(F.lit(tags.start), F.substring_index("line", tags.start, -1)),
             F.lit(False),
             no_ordinal,
         ),
@@ -239,7 +275,7 @@ def frame_dump(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> Fram
     inline = F.when(
         tagged_line & (F.col("n_inline") > 0),
         F.transform(
-            F.regexp_extract_all("line", F.lit(_INLINE_RECORD), 0),
+            F.regexp_extract_all("line", F.lit(tags.inline_record), 0),
             lambda text, i: piece(F.col("line_no"), i + 1, text, F.lit(True), first_inline + i),
         ),
     ).otherwise(F.array().cast(_PIECES))
@@ -274,6 +310,8 @@ def frame_dump(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> Fram
     return Framing(records=records, unclosed=unclosed)
 
 
-def scan_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
-    """Page records of a dump: ``(file, ordinal, start_line, xml)``."""
-    return frame_dump(lines, chunk_lines).records
+def scan_records(
+    lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES, tags: RecordTags = PAGE_TAGS
+) -> DataFrame:
+    """Records of a dump: ``(file, ordinal, start_line, xml)``; page records by default."""
+    return frame_dump(lines, chunk_lines, tags).records

@@ -11,25 +11,25 @@ BODY = re.compile(r"<text[^>]*>(.*?)</text>", re.S)
 LINK = re.compile(r"\[\[([^|\[\]]*)")
 
 
-def frame(text: str) -> list[tuple[int, int, str]]:
+def frame(text: str, start: str = "<page>", end: str = "</page>") -> list[tuple[int, int, str]]:
     """(ordinal, start_line, xml) of every complete record of one file's text."""
-    parts = text.split("<page>")
+    parts = text.split(start)
     out = []
     line = 1 + parts[0].count("\n")
     for part in parts[1:]:
-        if "</page>" in part:
-            out.append((len(out) + 1, line, "<page>" + part.split("</page>", 1)[0] + "</page>"))
+        if end in part:
+            out.append((len(out) + 1, line, start + part.split(end, 1)[0] + end))
         line += part.count("\n")
     return out
 
 
-def unclosed_starts(text: str) -> list[int]:
-    """Start lines of every ``<page>`` that no ``</page>`` closes before the next start."""
-    parts = text.split("<page>")
+def unclosed_starts(text: str, start: str = "<page>", end: str = "</page>") -> list[int]:
+    """Start lines of every start tag that no end tag closes before the next start."""
+    parts = text.split(start)
     out = []
     line = 1 + parts[0].count("\n")
     for part in parts[1:]:
-        if "</page>" not in part:
+        if end not in part:
             out.append(line)
         line += part.count("\n")
     return out

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from conftest import lines_of
 from helpers import frame, unclosed_starts
-from linkweave.sources.dump import frame_dump
+from linkweave.sources.dump import RecordTags, frame_dump
 
 # A small made-up dump: header, good pages, a page tag with attributes, a
 # doubled bracket, a start that is never closed and a cut-off last page.
@@ -23,8 +23,8 @@ more [[C|x]]
 <page><title>Cut</title><text>[[A]]"""
 
 
-def _records(spark, files, chunk_lines):
-    framing = frame_dump(lines_of(spark, files), chunk_lines)
+def _records(spark, files, chunk_lines, tags=RecordTags()):
+    framing = frame_dump(lines_of(spark, files), chunk_lines, tags)
     rows = framing.records.collect()
     return sorted((r.file, r.ordinal, r.start_line, r.xml) for r in rows), sorted(
         (r.file, r.start_line) for r in framing.unclosed.collect()
@@ -86,3 +86,27 @@ def test_random_tag_layouts_match_brute_force(spark):
         got, unclosed = _records(spark, files, chunk_lines)
         assert got == expected, chunk_lines
         assert unclosed == starts, chunk_lines
+
+
+def test_custom_tags_match_brute_force(spark):
+    import random
+
+    # Made-up documents with regex metacharacters in the tags.
+    tags = RecordTags("<doc+>", "</doc+>")
+    rnd = random.Random(5)
+    pieces = ["<doc+>", "</doc+>", "<page>", "</page>", "body [[A]]", "x", "\n", "\n", "<doc>", "<<doc+>"]
+    files = {f"d{f}.txt": "".join(rnd.choice(pieces) for _ in range(rnd.randint(20, 120))) for f in range(4)}
+    expected = sorted(
+        (name, o, s, x) for name, text in files.items() for o, s, x in frame(text, tags.start, tags.end)
+    )
+    starts = sorted((name, s) for name, text in files.items() for s in unclosed_starts(text, tags.start, tags.end))
+    for chunk_lines in (1, 3, 1 << 16):
+        got, unclosed = _records(spark, files, chunk_lines, tags)
+        assert got == expected, chunk_lines
+        assert unclosed == starts, chunk_lines
+
+
+@pytest.mark.parametrize("start,end", [("ab", "ba"), ("<p", "<page>"), ("", "</page>"), ("a\nb", "</a>")])
+def test_tags_that_could_overlap_are_refused(start, end):
+    with pytest.raises(ValueError):
+        RecordTags(start, end)

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from linkweave.llm.decontamination import find_benchmark_text
 from linkweave.llm.html_text import extract_main_text
 from linkweave.llm.language import LanguageFilters, identify_language, train_filters
+from linkweave.llm.licenses import document_frequencies, scan_licenses
 from linkweave.llm.near_duplicates import near_duplicate_groups
+from linkweave.llm.quality import gram_weights, judge_quality
 from linkweave.llm.repeated_passages import remove_repeated_passages
 from linkweave.llm.sentencepiece_codec import encode_texts
 from linkweave.llm.toxicity import score_toxicity, train_toxicity
@@ -100,3 +102,28 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("n_removed").cast("long").alias("n_removed"),
         F.sha2(words, 256).alias("kept_sha256"),
     )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Base counts and the quality verdict of every document; documents labelled good are the trusted side."""
+    docs = read_table(spark, data_dir, DOCUMENTS).select("doc_id", "text")
+    trusted = read_table(spark, data_dir, "labels").where("quality = 1 AND coalesce(toxic, 0) = 0")
+    judged = judge_quality(docs, gram_weights(docs, trusted))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "log_ratio")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence names and notices in every document."""
+    docs = read_table(spark, data_dir, DOCUMENTS).select("doc_id", "text")
+    found = scan_licenses(docs, document_frequencies(docs))
+    return found.select(
+        "doc_id",
+        F.col("n_words").cast("long").alias("n_words"),
+        F.size("places").cast("long").alias("n_base"),
+        F.array_min("places").cast("long").alias("first_word"),
+        F.array_max("places").cast("long").alias("last_word"),
+        F.array_join("base_labels", ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )

@@ -35,13 +35,12 @@ def extract_links(records: DataFrame, ids: Sequence[str] = RECORD_ID) -> DataFra
 
 def normalize_keys(records: DataFrame, ids: Sequence[str] = RECORD_ID) -> DataFrame:
     """``(ids..., n, raw, norm)``: page keys of titles (``n`` = 0) and link targets."""
-    titles = (
-        extract_titles(records, ids)
-        .where(F.col("title").isNotNull())
-        .select(*ids, F.lit(0).cast("long").alias("n"), F.col("title").alias("raw"))
+    title = first_title(F.col("xml"))
+    links = F.coalesce(link_targets(first_body(F.col("xml"))), F.array().cast("array<string>"))
+    raw = records.select(*ids, F.posexplode(F.concat(F.array(title), links)).alias("n", "raw"))
+    return raw.where("raw IS NOT NULL").select(
+        *ids, F.col("n").cast("long").alias("n"), "raw", page_key(F.col("raw")).alias("norm")
     )
-    links = extract_links(records, ids).select(*ids, "n", F.col("target").alias("raw"))
-    return titles.unionByName(links).withColumn("norm", page_key(F.col("raw")))
 
 
 def record_targets(records: DataFrame, ids: Sequence[str] = RECORD_ID) -> DataFrame:

@@ -9,8 +9,8 @@ Execution plan of one step:
 * pages are numbered once, so every step works on 64-bit keys;
 * the loop-invariant edges, each carrying its source's out-degree, are
   computed once, partitioned by ``src`` and cached, so no step reshuffles them
-  (edges of very hot sources are spread over all tasks instead);
-* the current ranks (``N`` rows) join the edges on ``src``; the shares and
+  (the edges of large sources in several parts, so that no task has them all);
+* the current ranks join the edges on ``src`` and part; the shares and
   each page's own row are summed per page with a map-side partial aggregate,
   so a popular target costs one row per task in the only per-step exchange
   and every page keeps its row without a join back.
@@ -110,14 +110,8 @@ def _state(out_degrees: DataFrame, ranks: DataFrame) -> DataFrame:
     )
 
 
-# Sources with more edges than this share of all edges are spread over all
-# tasks instead of sitting in their hash partition (see _index).
-HOT_SHARE = 1e-4
-# A source with fewer edges than this never strains one task.
-MIN_HOT_DEGREE = 100_000
-# At most this many sources are treated as hot, so their rank table has a
-# proven bound and can be broadcast.
-MAX_HOT_SOURCES = 10_000
+# Edges of one source that stay together; a source with more is split over several parts.
+EDGES_PER_PART = 50_000
 
 
 @dataclass(frozen=True)
@@ -128,82 +122,64 @@ class _IndexedGraph:
     shuffles and sums on 8-byte keys instead of strings, and the titles come
     back by one join at the end.
 
-    Edges are cached in two parts.  Edges of ordinary sources are
-    hash-partitioned by source, so a step only moves the rank rows to them.
-    Edges of hot sources (out-degree above ``hot_degree``; at most
-    ``MAX_HOT_SOURCES`` of them) are spread evenly over all partitions, and
-    their sources' ranks reach them by broadcast, so no task carries a hot
-    source's whole edge list.
+    A source's edges are split into ``ceil(out_degree / edges_per_part)`` parts.
+    Edges are cached hash-partitioned and sorted by source and part, so a step
+    only moves the rank rows to them, one for each part, and no task carries
+    all edges of a very large source.
     """
 
     ids: DataFrame  # (id, vid)
-    wedges: DataFrame  # (src, dst, out_degree) on vids, ordinary sources
-    hot_wedges: DataFrame | None  # (src, dst, out_degree) on vids, hot sources; None if there are none
-    hot_sources: DataFrame  # (src) of hot sources
+    wedges: DataFrame  # (src, part, dst, out_degree) on vids
     out_degrees: DataFrame  # (src, out_degree) on vids
+    edges_per_part: int
 
 
-def _index(graph: Graph, folder: str, parts: int, hot_degree: int | None = None) -> _IndexedGraph:
+def _parts_of(out_degree, edges_per_part: int):
+    return F.ceil(F.col(out_degree) / edges_per_part).cast("int")
+
+
+def _index(graph: Graph, folder: str, parts: int, edges_per_part: int, saved: bool) -> _IndexedGraph:
+    """Number the pages and cache the edges; ``saved`` takes the tables that an earlier run left in ``folder``."""
     spark = graph.vertices.sparkSession
-    # Written once so that the numbering stays fixed for the whole run.
-    graph.vertices.select("id").withColumn("vid", F.monotonically_increasing_id()).write.mode(
-        "overwrite"
-    ).parquet(f"{folder}/vertex_ids")
-    ids = spark.read.parquet(f"{folder}/vertex_ids")
-    src = ids.select(F.col("id").alias("src_id"), F.col("vid").alias("src"))
-    dst = ids.select(F.col("id").alias("dst_id"), F.col("vid").alias("dst"))
-    edges = (
-        graph.edges.join(src, graph.edges["src"] == src["src_id"])
-        .select(src["src"], graph.edges["dst"].alias("dst_id"))
-        .join(dst, "dst_id")
-        .select("src", "dst")
-    )
-    # Out-degrees are written once; they decide the hot sources and are
-    # reused by every step.
-    edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree")).write.mode("overwrite").parquet(
-        f"{folder}/out_degrees"
-    )
-    out = spark.read.parquet(f"{folder}/out_degrees")
-    if hot_degree is None:
-        total = out.agg(F.sum("out_degree")).first()[0] or 0
-        hot_degree = max(int(total * HOT_SHARE), MIN_HOT_DEGREE)
-    # The MAX_HOT_SOURCES largest sources above the bound: a bounded table.
-    hot = (
-        out.where(F.col("out_degree") > hot_degree)
-        .orderBy(F.desc("out_degree"), "src")
-        .limit(MAX_HOT_SOURCES)
-        .select("src")
-    )
-    hot.write.mode("overwrite").parquet(f"{folder}/hot_sources")
-    hot = spark.read.parquet(f"{folder}/hot_sources")
-    weighted = edges.join(out, "src")
-    level = StorageLevel.MEMORY_AND_DISK
-    if hot.count() == 0:
-        # Partitioned like every shuffle on the page key, so each step only moves ranks.
-        return _IndexedGraph(ids, weighted.repartition(parts, "src").persist(level), None, hot, out)
-    ordinary = weighted.join(F.broadcast(hot), "src", "left_anti").repartition(parts, "src").persist(level)
-    spread = weighted.join(F.broadcast(hot), "src", "left_semi").repartition(parts).persist(level)
-    return _IndexedGraph(ids, ordinary, spread, hot, out)
+    names = {name: f"{folder}/{name}" for name in ("vertex_ids", "numbered_edges", "out_degrees")}
+    if not saved:
+        # Written once so that the numbering stays fixed for the whole run.
+        numbered = graph.vertices.select("id").withColumn("vid", F.monotonically_increasing_id())
+        numbered.write.mode("overwrite").parquet(names["vertex_ids"])
+        ids = spark.read.parquet(names["vertex_ids"])
+        src = ids.select(F.col("id").alias("src_id"), F.col("vid").alias("src"))
+        dst = ids.select(F.col("id").alias("dst_id"), F.col("vid").alias("dst"))
+        edges = (
+            graph.edges.join(src, graph.edges["src"] == src["src_id"])
+            .select(src["src"], graph.edges["dst"].alias("dst_id"))
+            .join(dst, "dst_id")
+            .select("src", "dst")
+        )
+        edges.write.mode("overwrite").parquet(names["numbered_edges"])
+        edges = spark.read.parquet(names["numbered_edges"])
+        out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
+        out.write.mode("overwrite").parquet(names["out_degrees"])
+    ids, edges, out = (spark.read.parquet(path) for path in names.values())
+    part = F.pmod(F.xxhash64("dst"), _parts_of("out_degree", edges_per_part)).cast("int")
+    weighted = edges.join(out, "src").select("src", part.alias("part"), "dst", "out_degree")
+    # Partitioned and sorted like a step's join needs it, so the edges neither move nor sort again.
+    cached = weighted.repartition(parts, "src", "part").sortWithinPartitions("src", "part")
+    return _IndexedGraph(ids, cached.persist(StorageLevel.MEMORY_AND_DISK), out, edges_per_part)
 
 
 def _next_state(state: DataFrame, graph: _IndexedGraph, n: int, damping: float) -> DataFrame:
     """``(id, rank, out_degree, prev)`` after one update of ``state``.
 
-    The ordinary edges are already hash-partitioned by ``src``, so only the
-    ``N`` rank rows move to join them; hot sources' ranks (a bounded table)
-    are broadcast to their spread edges.  Each page's own row joins its
+    The edges are already hash-partitioned by source and part, so only the
+    rank rows move to join them.  Each page's own row joins its
     incoming shares in one aggregation by page (partial sums map-side), so
     there is no join back to the ranks: one exchange per step.
     """
     base = (1 - damping) / n
-    ranks = state.select(F.col("id").alias("src"), "rank")
+    parts = F.sequence(F.lit(0), _parts_of("out_degree", graph.edges_per_part) - 1)
+    ranks = state.where("out_degree > 0").select(F.col("id").alias("src"), "rank", F.explode(parts).alias("part"))
     share = (F.col("rank") / F.col("out_degree")).alias("share")
-    shares = graph.wedges.join(ranks, "src").select(F.col("dst").alias("id"), share)
-    if graph.hot_wedges is not None:
-        hot_ranks = F.broadcast(ranks.join(F.broadcast(graph.hot_sources), "src", "left_semi"))
-        shares = shares.unionByName(
-            graph.hot_wedges.join(hot_ranks, "src").select(F.col("dst").alias("id"), share)
-        )
+    shares = graph.wedges.join(ranks, ["src", "part"]).select(F.col("dst").alias("id"), share)
     own = state.select("id", F.lit(0.0).alias("share"), F.col("rank").alias("prev"), "out_degree")
     rows = own.unionByName(shares, allowMissingColumns=True)
     summed = rows.groupBy("id").agg(
@@ -303,7 +279,8 @@ def iterate_ranks(
     start_step: int = 0,
     start_converged: int = 0,
     n: int | None = None,
-    hot_degree: int | None = None,
+    edges_per_part: int = EDGES_PER_PART,
+    resume: bool = False,
 ) -> RankRun:
     """Iterate the damped update until the stop rule fires.
 
@@ -319,8 +296,12 @@ def iterate_ranks(
 
     Any rule also stops after ``max_steps`` updates; ``capped`` tells whether
     that cap ended the run.  ``start`` resumes from given ranks ``(id, rank)``
-    at ``start_step`` instead of ``1/N``.  ``hot_degree`` overrides the
-    out-degree above which a source's edges are spread over all tasks.
+    at ``start_step`` instead of ``1/N``.  A source's
+    edges are split into parts of about ``edges_per_part``.
+
+    ``resume`` continues a run that broke off: the ranking goes on from the last
+    step that the log of ``run_dir`` holds, with the page numbers, edges and
+    ranks saved there, and ends as an undisturbed run would.
     """
     if stop not in STOP_RULES:
         raise ValueError(f"unknown stop rule {stop!r}; expected one of {STOP_RULES}")
@@ -338,18 +319,21 @@ def iterate_ranks(
         return RankRun(vertices.select("id", F.lit(0.0).alias("rank")), start_step, False, stop, 0, run_dir)
 
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    indexed = _index(graph, store.run_dir, parts, hot_degree)
-
-    ranks0 = start if start is not None else init_ranks(vertices, n)
-    ranks0 = ranks0.join(indexed.ids, "id").select(F.col("vid").alias("id"), "rank")
-    store.write_state(start_step, _state(indexed.out_degrees, ranks0))
-    store.commit(start_step, StepStats(start_step, start_converged, 0.0, 0.0, 0.0, 0.0))
-    state = store.read(start_step)
+    indexed = _index(graph, store.run_dir, parts, edges_per_part, saved=resume)
 
     trace: list[StepStats] = []
-    previous = start_converged
-    step = start_step
-    done = stop == "fixed" and limit == 0
+    if resume:
+        logged = store.committed().orderBy("step").select("step", "converged").collect()
+        start_step, step, previous = logged[0]["step"], logged[-1]["step"], logged[-1]["converged"]
+    else:
+        ranks0 = start if start is not None else init_ranks(vertices, n)
+        ranks0 = ranks0.join(indexed.ids, "id").select(F.col("vid").alias("id"), "rank")
+        store.write_state(start_step, _state(indexed.out_degrees, ranks0))
+        total = store.read(start_step).agg(F.sum("rank")).first()[0] or 0.0
+        store.commit(start_step, StepStats(start_step, start_converged, total, 0.0, 0.0, 0.0))
+        step, previous = start_step, start_converged
+    state = store.read(step)
+    done = stop == "fixed" and step - start_step >= limit
     capped = False
     while not done:
         step += 1
@@ -380,8 +364,6 @@ def iterate_ranks(
             capped = stop != "fixed"
             done = True
     indexed.wedges.unpersist()
-    if indexed.hot_wedges is not None:
-        indexed.hot_wedges.unpersist()
     if capped:
         log.warning("ranking stopped at the cap of %d steps without meeting the %s rule", limit, stop)
     log.info("ranking stopped after step %d (rule %s, capped=%s)", step, stop, capped)

@@ -27,7 +27,7 @@ def validate_edge_list(edge_list: DataFrame) -> DataFrame:
     checked = pairs.join(sources, pairs["dst"] == sources["_s"], "left")
     problem = (
         F.when(F.col("dst") == "", "empty_target")
-        .when(F.col("dst").rlike(r"^\s|\s$"), "padded_target")
+        .when(F.col("dst").rlike(r"(?U)^\s|\s\z"), "padded_target")
         .when(F.col("dst") == F.col("src"), "self_link")
         .when(F.col("_s").isNull(), "red_link")
         .when(F.col("rows") > 1, "repeated")

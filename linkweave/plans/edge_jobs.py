@@ -110,11 +110,6 @@ def link_rank_plateau_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranks_with_steps(iterate_ranks(_graph(spark, data_dir), stop="plateau"))
 
 
-def pagerank_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The iterative ranking operator with its defaults (plateau stop, cap 200) on the edge-list graph."""
-    return ranks_with_steps(iterate_ranks(_graph(spark, data_dir)))
-
-
 def link_rank_tolerance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = iterate_ranks(_graph(spark, data_dir), stop="tolerance")
     return ranks_with_steps(run).withColumn("capped", F.lit(run.capped))

@@ -9,8 +9,8 @@
 3. ranks with a checkpoint and a commit-log entry per step;
 4. publishes the report (rank at least 5/N) in rank order.
 
-Results go under an output prefix as ``PageRank.outlink.out``,
-``PageRank.n.out`` and ``PageRank.out`` folders, plus a one-row
+Results go under an output prefix as ``adjacency.out``,
+``page-count.out`` and ``ranking.out`` folders, plus a one-row
 ``run_summary`` table with the step count and whether the cap was hit.  The
 adjacency and ranking folders are written in order by several tasks: their
 part files, read in file-name order, give the lines in order.
@@ -138,7 +138,7 @@ def read_published(spark: SparkSession, out: str) -> DataFrame:
 
     frames = []
     for name, path in result_paths(out).items():
-        df = spark.read.text(path).select(
+        df = spark.read.text(path, lineSep="\n").select(
             F.lit(name).alias("file"), F.col("value").alias("line"), F.monotonically_increasing_id().alias("_order")
         )
         frames.append(with_positions(df, [F.col("_order")], "line_no").drop("_order"))

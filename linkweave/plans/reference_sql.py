@@ -285,7 +285,6 @@ FROM ranked WHERE rank >= 5.0::DOUBLE / ({n_from})
 
 
 LINK_RANK_PLATEAU_SQL = ranking_sql(EDGE_GRAPH_CTE, "plateau") + "SELECT id, rank, steps FROM ranked"
-PAGERANK_SQL = LINK_RANK_PLATEAU_SQL
 LINK_RANK_TOLERANCE_SQL = ranking_sql(EDGE_GRAPH_CTE, "tolerance") + (
     "SELECT id, rank, steps, steps = 200 AND (SELECT m FROM moves WHERE step = 200) > 1e-8 AS capped FROM ranked"
 )

@@ -209,7 +209,7 @@ def frame_dump(
         F.col("line_no").cast("long").alias("line_no"),
         "line",
         F.floor(F.col("line_no") / chunk_lines).cast("long").alias("chunk"),
-    )
+    ).where(F.col("chunk").isNotNull())  # as the joins below ask, so that they share one exchange
     chunks = _chunks(base, tags)
     chunk_state = chunks.select("file", "chunk", "carry", "end_offset")
     unclosed = _unclosed(chunks)

@@ -26,9 +26,9 @@ from linkweave.workdir import join_path
 _SEPARATORS = ("\t", "\n")
 
 # Names of the published result files under an output prefix.
-ADJACENCY_FILE = "PageRank.outlink.out"
-COUNT_FILE = "PageRank.n.out"
-RANKING_FILE = "PageRank.out"
+ADJACENCY_FILE = "adjacency.out"
+COUNT_FILE = "page-count.out"
+RANKING_FILE = "ranking.out"
 
 
 def _bad_text(c: Column) -> Column:
@@ -57,13 +57,13 @@ def edge_list_lines(edge_list: DataFrame) -> DataFrame:
 
 
 def write_edge_list(edge_list: DataFrame, path: str) -> None:
-    edge_list_lines(edge_list).write.mode("overwrite").text(path)
+    edge_list_lines(edge_list).write.mode("overwrite").text(path, lineSep="\n")
 
 
 def read_edge_list(spark: SparkSession, path: str) -> DataFrame:
     """``(src, dst)``; ``dst`` is NULL when the second field is missing or empty."""
     p = F.split(F.col("value"), "\t", -1)
-    return spark.read.text(path).select(
+    return spark.read.text(path, lineSep="\n").select(
         F.get(p, 0).alias("src"), F.nullif(F.get(p, 1), F.lit("")).alias("dst")
     )
 
@@ -79,13 +79,13 @@ def write_adjacency(adjacency: DataFrame, path: str, single_file: bool = False,
     lines = adjacency_lines(adjacency.orderBy("id") if order else adjacency)
     if single_file:
         lines = lines.coalesce(1)
-    lines.write.mode("overwrite").text(path)
+    lines.write.mode("overwrite").text(path, lineSep="\n")
 
 
 def read_adjacency(spark: SparkSession, path: str) -> DataFrame:
     """``(id, outlinks)``; an empty field gives an ``''`` element."""
     p = F.split(F.col("value"), "\t", -1)
-    return spark.read.text(path).select(
+    return spark.read.text(path, lineSep="\n").select(
         F.get(p, 0).alias("id"), F.slice(p, 2, F.size(p) - 1).alias("outlinks")
     )
 
@@ -99,13 +99,13 @@ def rank_state_lines(state: DataFrame) -> DataFrame:
 
 def write_rank_states(state: DataFrame, path: str) -> None:
     """One folder ``step=<k>`` of text lines per step."""
-    rank_state_lines(state).write.mode("overwrite").partitionBy("step").text(path)
+    rank_state_lines(state).write.mode("overwrite").partitionBy("step").text(path, lineSep="\n")
 
 
 def read_rank_states(spark: SparkSession, path: str) -> DataFrame:
     """``(step, id, rank, outlinks)`` from the per-step folders."""
     p = F.split(F.col("value"), "\t", -1)
-    return spark.read.text(path).select(
+    return spark.read.text(path, lineSep="\n").select(
         F.col("step").cast("int").alias("step"),
         F.get(p, 0).alias("id"),
         F.get(p, 1).cast("double").alias("rank"),
@@ -117,7 +117,7 @@ def write_count_file(page_count: DataFrame, path: str) -> None:
     """The single line ``N=<n>`` from a one-row ``n`` table."""
     page_count.select(F.concat(F.lit("N="), F.col("n").cast("string")).alias("value")).coalesce(1).write.mode(
         "overwrite"
-    ).text(path)
+    ).text(path, lineSep="\n")
 
 
 def ranking_lines(ranking: DataFrame) -> DataFrame:
@@ -137,7 +137,7 @@ def write_ranking(ranking: DataFrame, path: str, single_file: bool = False) -> N
     lines = ranking_lines(ranking).orderBy("position")
     if single_file:
         lines = lines.coalesce(1)
-    lines.select("value").write.mode("overwrite").text(path)
+    lines.select("value").write.mode("overwrite").text(path, lineSep="\n")
 
 
 def result_paths(prefix: str) -> dict[str, str]:

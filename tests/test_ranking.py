@@ -4,7 +4,7 @@ import pytest
 
 from helpers import rank
 from linkweave.operators.graph import Graph, graph_from_edge_list
-from linkweave.operators.ranking import RankStore, iterate_ranks
+from linkweave.operators.ranking import STATE_SCHEMA, RankStore, iterate_ranks
 
 
 def graph_from(spark, vertices, edges):
@@ -121,8 +121,8 @@ def test_hot_sources_give_the_same_ranks(spark):
     edges = {("p0", v) for v in vertices[1:]} | {(f"p{i}", rnd.choice(vertices)) for i in range(1, 60) for _ in range(3)}
     edges = {(a, b) for a, b in edges if a != b}
     graph = graph_from(spark, vertices, edges)
-    plain = iterate_ranks(graph, stop="fixed", steps=7, hot_degree=10**9)
-    spread = iterate_ranks(graph, stop="fixed", steps=7, hot_degree=2)
+    plain = iterate_ranks(graph, stop="fixed", steps=7, edges_per_part=10**9)
+    spread = iterate_ranks(graph, stop="fixed", steps=7, edges_per_part=2)
     a = {r.id: r.rank for r in plain.ranks.collect()}
     b = {r.id: r.rank for r in spread.ranks.collect()}
     expected, _, _ = rank(set(vertices), edges, stop="fixed", steps=7)
@@ -130,6 +130,22 @@ def test_hot_sources_give_the_same_ranks(spark):
     assert [s.converged for s in plain.trace] == [s.converged for s in spread.trace]
 
 
+def test_run_that_broke_off_resumes_in_its_folder(spark):
+    rnd = random.Random(17)
+    vertices = [f"p{i}" for i in range(40)]
+    edges = {(rnd.choice(vertices), rnd.choice(vertices)) for _ in range(160)}
+    graph = graph_from(spark, vertices, {(a, b) for a, b in edges if a != b})
+    whole = iterate_ranks(graph, stop="fixed", steps=6)
+    broken = iterate_ranks(graph, stop="fixed", steps=3)
+    # A step that was being written when the run broke off: ranks without a log entry.
+    RankStore(spark, broken.run_dir).write_state(4, spark.createDataFrame([(0, 0.5, 1)], STATE_SCHEMA))
+    resumed = iterate_ranks(graph, stop="fixed", steps=6, run_dir=broken.run_dir, resume=True)
+    want = {r.id: r.rank for r in whole.ranks.collect()}
+    got = {r.id: r.rank for r in resumed.ranks.collect()}
+    assert resumed.steps == 6 and got.keys() == want.keys()
+    assert all(abs(got[v] - want[v]) <= 1e-12 for v in vertices)
+
+
 def test_relative_stop_stays_within_two_percent_of_converged_ranks(spark):
     rnd = random.Random(21)
     vertices = [f"p{i}" for i in range(80)]

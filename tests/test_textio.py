@@ -23,6 +23,17 @@ def test_edge_list_round_trip(spark):
     assert [(r.src, r.dst) for r in back] == sorted([("A", None), ("A", "B"), ("A", None), ("Ü x", "&amp;"), ("A", "B")], key=lambda r: (r[0], r[1] or ""))
 
 
+def test_carriage_returns_stay_inside_their_row(spark):
+    path = scratch(spark, "returns")
+    textio.write_edge_list(spark.createDataFrame([("a\rb", "c\r"), ("d", None)], "src STRING, dst STRING"), path)
+    assert {tuple(r) for r in textio.read_edge_list(spark, path).collect()} == {("a\rb", "c\r"), ("d", None)}
+    textio.write_adjacency(spark.createDataFrame([("a\rb", ["c\r"])], "id STRING, outlinks ARRAY<STRING>"), path)
+    assert [tuple(r) for r in textio.read_adjacency(spark, path).collect()] == [("a\rb", ["c\r"])]
+    state = spark.createDataFrame([(0, "a\rb", 0.5, ["c\r"])], "step INT, id STRING, rank DOUBLE, outlinks ARRAY<STRING>")
+    textio.write_rank_states(state, path)
+    assert [tuple(r) for r in textio.read_rank_states(spark, path).collect()] == [(0, "a\rb", 0.5, ["c\r"])]
+
+
 def test_adjacency_round_trip(spark):
     rows = [("A", ["C", "B", "", "C"]), ("B", None), ("C", [])]
     df = spark.createDataFrame(rows, "id STRING, outlinks ARRAY<STRING>")

@@ -67,6 +67,16 @@ def _after(first: np.ndarray, count: np.ndarray) -> np.ndarray:
     return np.repeat(first + 1 - (np.cumsum(rest) - rest), rest) + np.arange(rest.sum())
 
 
+def _least_in_ranges(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of each ``width`` consecutive values, by ranges of doubled width."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values = np.minimum(values[:-step], values[step:])
+        done += step
+    return values
+
+
 def _widths(window: int) -> tuple[int, int]:
     """Words over which one indexed passage starts, and words of such a passage."""
     free = window - MARGIN
@@ -85,10 +95,11 @@ def index_passages(text: str | None, window: int = WINDOW) -> dict:
     out["a"], out["b"] = (int(long_sequence_hashes(hashes, n, seed=k)[0].view(np.int64)) for k in (1, 2))
     spread, size = _widths(window)
     names, starts = recompress(hashes)
-    order = np.full(n, 2**64 - 1, np.uint64)
-    order[starts] = mix(names) >> np.uint64(1)
-    ranges = np.lib.stride_tricks.sliding_window_view(order, spread)
-    chosen = np.unique(ranges.argmin(axis=1) + np.arange(len(ranges)))
+    # Half a hash and the place in one number: the least of a range is its first least name.
+    order = np.full(n, 2**32 - 1, np.uint64)
+    order[starts] = mix(names) >> np.uint64(32)
+    chosen = _least_in_ranges(order << np.uint64(32) | np.arange(n, dtype=np.uint64), spread) & np.uint64(2**32 - 1)
+    chosen = chosen[np.concatenate([[True], chosen[1:] != chosen[:-1]])].astype(np.int64)
     chosen = chosen[chosen <= n - size]
     out["names"] = long_sequence_hashes(hashes, size)[chosen].view(np.int64).tolist()
     out["starts"] = chosen.tolist()

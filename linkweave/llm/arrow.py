@@ -4,14 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import _parse_datatype_string
 
-#: Texts turned into Python objects at a time.
+#: Texts turned into Python objects at a time, and their bytes together unless a single text has more.
 SLICE_ROWS = 500
+SLICE_BYTES = 1 << 20
+
+
+def _slices(texts: pa.Array) -> Iterator[pa.Array]:
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(texts):
+        most = (ends[start - 1] if start else 0) + SLICE_BYTES
+        stop = min(start + SLICE_ROWS, int(np.searchsorted(ends, most, "right")))
+        yield texts.slice(start, max(1, stop - start))
+        start = max(start + 1, stop)
 
 
 def text_function(start: Callable[[], Callable[[list], list]], returns: str) -> Callable[..., Column]:
@@ -25,11 +38,8 @@ def text_function(start: Callable[[], Callable[[list], list]], returns: str) ->
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         work = start()
         for batch in batches:
-            parts = [
-                pa.array(work(batch.slice(i, SLICE_ROWS).to_pylist()), kind)
-                for i in range(0, len(batch), SLICE_ROWS)
-            ]
-            yield pa.concat_arrays(parts) if parts else pa.array([], kind)
+            for part in _slices(batch):
+                yield pa.array(work(part.to_pylist()), kind)
 
     return F.arrow_udf(run, returns)
 

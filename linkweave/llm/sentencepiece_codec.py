@@ -23,8 +23,8 @@ from linkweave.llm.arrow import text_function
 
 SPACE = "▁"
 _SEGMENTS = re.compile(f"{SPACE}+[^{SPACE}]*")
-#: Segments kept in memory by a Python worker; the store is emptied when it is full.
-MAX_KEPT_SEGMENTS = 1_000_000
+#: Segments kept in memory by a Python worker (about 50 MB); the store is emptied when it is full.
+MAX_KEPT_SEGMENTS = 200_000
 #: Longer segments are encoded each time they occur, so that the store stays small.
 MAX_KEPT_CHARS = 64
 
@@ -169,8 +169,9 @@ def encode_texts(docs: DataFrame, model_file: str, text_col: str = "text") -> Da
         codec = load_codec(model)
 
         def work(texts: list) -> list:
-            encoded = [ids.tolist() for ids in codec.encode([t or "" for t in texts])]
-            return [{"token_ids": ids, "decoded_text": codec.decode(ids)} for ids in encoded]
+            # Ids stay packed until the batch is done; only one text's are Python numbers at a time.
+            encoded = codec.encode([t or "" for t in texts])
+            return [{"token_ids": ids, "decoded_text": codec.decode(ids.tolist())} for ids in encoded]
 
         return work
 

@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from linkweave.llm.arrow import text_function
 from linkweave.llm.decontamination import find_benchmark_text
 from linkweave.llm.html_text import extract_main_text, page_text
 from linkweave.llm.language import identify_language, train_filters
@@ -176,3 +177,11 @@ def test_empty_tables(spark):
     for result in (near_duplicate_groups(docs), remove_repeated_passages(docs), find_benchmark_text(docs, benchmark)):
         assert result.count() == 0
     assert judge_quality(docs, gram_weights(docs, docs.select("doc_id"))).agg(F.count("kept")).first()[0] == 0
+
+
+def test_text_functions_keep_the_order_of_long_short_and_null_texts(spark):
+    """Batches are cut by rows and by bytes; every value must stay with its row."""
+    texts = [None, "", "é" * 700_000, "a", "b" * 1_500_000, None, *["c" * (i % 7) for i in range(1200)]]
+    length = text_function(lambda: lambda part: [None if t is None else len(t) for t in part], "int")
+    rows = table(spark, texts).coalesce(1).select("doc_id", "text", length(F.col("text")).alias("n"))
+    assert rows.where("NOT n <=> length(text)").count() == 0 and rows.count() == len(texts)

@@ -27,11 +27,12 @@ from __future__ import annotations
 
 import json
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linkweave.operators.graph import Graph
@@ -167,15 +168,14 @@ def _index(graph: Graph, folder: str, parts: int, edges_per_part: int, saved: bo
     return _IndexedGraph(ids, cached.persist(StorageLevel.MEMORY_AND_DISK), out, edges_per_part)
 
 
-def _next_state(state: DataFrame, graph: _IndexedGraph, n: int, damping: float) -> DataFrame:
-    """``(id, rank, out_degree, prev)`` after one update of ``state``.
+def _next_state(state: DataFrame, graph: _IndexedGraph, base: Column, damping: float) -> DataFrame:
+    """``(id, rank, out_degree, prev)`` after one update of ``state``; ``base`` is what a page gets without links.
 
     The edges are already hash-partitioned by source and part, so only the
     rank rows move to join them.  Each page's own row joins its
     incoming shares in one aggregation by page (partial sums map-side), so
     there is no join back to the ranks: one exchange per step.
     """
-    base = (1 - damping) / n
     parts = F.sequence(F.lit(0), _parts_of("out_degree", graph.edges_per_part) - 1)
     ranks = state.where("out_degree > 0").select(F.col("id").alias("src"), "rank", F.explode(parts).alias("part"))
     share = (F.col("rank") / F.col("out_degree")).alias("share")
@@ -187,7 +187,7 @@ def _next_state(state: DataFrame, graph: _IndexedGraph, n: int, damping: float)
     )
     return summed.select(
         "id",
-        (F.lit(base) + F.lit(damping) * F.col("inflow")).alias("rank"),
+        (base + F.lit(damping) * F.col("inflow")).alias("rank"),
         "out_degree",
         "prev",
     )
@@ -210,7 +210,7 @@ def _metrics(epsilon: float):
         F.coalesce(F.sum("rank"), F.lit(0.0)).alias("total_rank"),
         F.coalesce(F.sum(F.when(F.col("out_degree") == 0, F.col("rank"))), F.lit(0.0)).alias("dangling_rank"),
         F.coalesce(F.max(change), F.lit(0.0)).alias("max_change"),
-        F.coalesce(F.max(change / F.col("rank")), F.lit(0.0)).alias("max_relative_change"),
+        F.coalesce(F.max(F.try_divide(change, F.col("rank"))), F.lit(0.0)).alias("max_relative_change"),
     ]
 
 
@@ -281,6 +281,7 @@ def iterate_ranks(
     n: int | None = None,
     edges_per_part: int = EDGES_PER_PART,
     resume: bool = False,
+    topic: Sequence[str] | None = None,
 ) -> RankRun:
     """Iterate the damped update until the stop rule fires.
 
@@ -302,6 +303,11 @@ def iterate_ranks(
     ``resume`` continues a run that broke off: the ranking goes on from the last
     step that the log of ``run_dir`` holds, with the page numbers, edges and
     ranks saved there, and ends as an undisturbed run would.
+
+    With a ``topic``, a short list of pages, the walk starts there instead of
+    anywhere: these pages share the starting rank and what each step hands out
+    besides links. Pages that it can't reach get 0. Titles that aren't pages are
+    left out, and without any page left the result is empty.
     """
     if stop not in STOP_RULES:
         raise ValueError(f"unknown stop rule {stop!r}; expected one of {STOP_RULES}")
@@ -321,10 +327,32 @@ def iterate_ranks(
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     indexed = _index(graph, store.run_dir, parts, edges_per_part, saved=resume)
 
+    base = F.lit((1 - damping) / n)
+    if topic is not None:
+        found = [row["vid"] for row in indexed.ids.where(F.col("id").isin(list(topic))).collect()]
+        if not found:
+            indexed.wedges.unpersist()
+            return RankRun(init_ranks(vertices, n).where(F.lit(False)), start_step, False, stop, n, run_dir)
+        base = F.when(F.col("id").isin(found), (1 - damping) / len(found)).otherwise(0.0)
+        if start is None:
+            on_topic = F.col("id").isin(list(topic))
+            start = vertices.select("id", F.when(on_topic, 1.0 / len(found)).otherwise(0.0).alias("rank"))
+
+    def met(stats, previous: int) -> bool:
+        """Whether the stop rule holds at a step, given the converged count before it."""
+        return (
+            (stop == "plateau" and stats.converged == previous)
+            or (stop == "tolerance" and stats.max_change <= epsilon)
+            or (stop == "relative" and stats.max_relative_change <= relative_tolerance)
+        )
+
     trace: list[StepStats] = []
+    done = False
     if resume:
-        logged = store.committed().orderBy("step").select("step", "converged").collect()
+        logged = store.committed().orderBy("step").collect()
         start_step, step, previous = logged[0]["step"], logged[-1]["step"], logged[-1]["converged"]
+        # A run that had already stopped has nothing left to do.
+        done = len(logged) > 1 and met(logged[-1], logged[-2]["converged"])
     else:
         ranks0 = start if start is not None else init_ranks(vertices, n)
         ranks0 = ranks0.join(indexed.ids, "id").select(F.col("vid").alias("id"), "rank")
@@ -333,12 +361,12 @@ def iterate_ranks(
         store.commit(start_step, StepStats(start_step, start_converged, total, 0.0, 0.0, 0.0))
         step, previous = start_step, start_converged
     state = store.read(step)
-    done = stop == "fixed" and step - start_step >= limit
-    capped = False
+    capped = not done and stop != "fixed" and step - start_step >= limit
+    done = done or step - start_step >= limit
     while not done:
         step += 1
         obs = Observation(f"rank_step_{step}")
-        nxt = _next_state(state, indexed, n, damping).observe(obs, *_metrics(epsilon))
+        nxt = _next_state(state, indexed, base, damping).observe(obs, *_metrics(epsilon))
         store.write_state(step, nxt)
         m = obs.get
         stats = StepStats(
@@ -353,12 +381,7 @@ def iterate_ranks(
         trace.append(stats)
         state = store.read(step)
 
-        if stop == "plateau":
-            done = stats.converged == previous
-        elif stop == "tolerance":
-            done = stats.max_change <= epsilon
-        elif stop == "relative":
-            done = stats.max_relative_change <= relative_tolerance
+        done = met(stats, previous)
         previous = stats.converged
         if not done and step - start_step >= limit:
             capped = stop != "fixed"
@@ -369,3 +392,13 @@ def iterate_ranks(
     log.info("ranking stopped after step %d (rule %s, capped=%s)", step, stop, capped)
     titled = state.join(indexed.ids, state["id"] == indexed.ids["vid"]).select(indexed.ids["id"], "rank")
     return RankRun(titled, step, capped, stop, n, run_dir, trace)
+
+
+def resume_run(spark: SparkSession, run_dir: str, **options) -> RankRun:
+    """Finish a run that broke off from the files in its folder alone; ``options`` as the run was started with.
+
+    A step that was only partly saved isn't in the log, so it is computed anew.
+    """
+    pages = spark.read.parquet(f"{run_dir.rstrip('/')}/vertex_ids").select("id")
+    no_edges = spark.createDataFrame([], "src STRING, dst STRING")  # the saved ones count
+    return iterate_ranks(Graph(pages, no_edges), run_dir=run_dir, resume=True, **options)

@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkweave.operators.graph import Graph
+
 REPORT_MULTIPLE = 5.0
 
 _INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
@@ -74,3 +76,39 @@ def order_by_rank(ranks: DataFrame) -> DataFrame:
 def rank_report(ranks: DataFrame, n: int, multiple: float = REPORT_MULTIPLE) -> DataFrame:
     """The published ranking: pages at or above ``multiple / n``, with positions."""
     return order_by_rank(rank_threshold(ranks.select("id", "rank"), n, multiple))
+
+
+def category_ranking(pages: DataFrame, ranks: DataFrame, prefix: str = "Category:") -> DataFrame:
+    """``(category, id, rank, members, position)``: the pages of every category, best first.
+
+    ``pages`` is the narrow page form ``(src, targets)``. Positions come from
+    one order over all categories, so a very large category is spread over
+    many tasks.
+    """
+    named = F.filter("targets", lambda t: t.startswith(prefix))
+    members = pages.select(F.explode(named).alias("category"), F.col("src").alias("id")).distinct()
+    placed = with_positions(members.join(ranks, "id"), [F.asc("category"), *rank_order()], "place")
+    sizes = placed.groupBy("category").agg(F.count("*").alias("members"), F.min("place").alias("first"))
+    return placed.join(sizes, "category").select(
+        "category", "id", "rank", "members", (F.col("place") - F.col("first") + 1).alias("position")
+    )
+
+
+def update_impact(old: Graph, new: Graph, ranks_before: DataFrame, ranks_after: DataFrame) -> DataFrame:
+    """``(id, rank_before, rank_after, links_gained, links_lost)`` for every page of the new graph."""
+    changes = (
+        old.edges.select("src", "dst", F.lit(-1).alias("change"))
+        .unionByName(new.edges.select("src", "dst", F.lit(1).alias("change")))
+        .groupBy("src", "dst").agg(F.sum("change").alias("change"))
+        .groupBy(F.col("dst").alias("id"))
+        .agg(F.count_if(F.col("change") > 0).alias("gained"), F.count_if(F.col("change") < 0).alias("lost"))
+    )
+    return (
+        ranks_after.select("id", F.col("rank").alias("rank_after"))
+        .join(ranks_before.select("id", F.col("rank").alias("rank_before")), "id", "left")
+        .join(changes, "id", "left")
+        .select(
+            "id", "rank_before", "rank_after",
+            F.coalesce("gained", F.lit(0)).alias("links_gained"), F.coalesce("lost", F.lit(0)).alias("links_lost"),
+        )
+    )

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from linkweave.operators import pages as page_ops
 from linkweave.operators import profile
 from linkweave.operators.graph import Graph, graph_from_pages
+from linkweave.operators.ranking import iterate_ranks
+from linkweave.operators.report import category_ranking, update_impact
 from linkweave.operators.validate import quarantine_records
-from linkweave.plans.pipeline import Published, rank_dump
+from linkweave.plans.pipeline import Published, materialize_graph, rank_dump
 from linkweave.sources.dump import frame_dump, scan_records
-from linkweave.sources.tables import DUMP_LINES, read_table
+from linkweave.sources.tables import DUMP_LINES, DUMP_UPDATES, read_table
 from linkweave.sources.textio import read_edge_list, write_edge_list
 from linkweave.workdir import join_path, new_run_dir
 
@@ -132,24 +134,40 @@ def rank_dump_tolerance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report(rank_dump(dump_lines(spark, data_dir), stop="tolerance"))
 
 
+def category_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members of every category, by their rank in the whole graph."""
+    pages = _pages(spark, data_dir)
+    return category_ranking(pages, iterate_ranks(graph_from_pages(pages), stop="tolerance").ranks)
+
+
 def incremental_dump_refresh(base_pages: DataFrame, new_pages: DataFrame) -> Graph:
-    """Fold newer page records into an existing narrow page table.
+    """Fold newer exports, as narrow pages with their ``file``, into an existing narrow page table.
 
-    Every key present in ``new_pages`` takes the links of its new records
-    only; other keys keep theirs; the graph is then cleaned against the new
-    set of pages, so links to pages that appear only in the new dump become
-    edges and nothing else changes.
+    A page in ``new_pages`` takes the links of the newest file that holds it
+    (the one with the greatest name); other pages keep theirs. The graph is then
+    cleaned against the new set of pages, so links to pages that are new become edges.
     """
-    replaced = base_pages.join(new_pages.select("src").distinct(), "src", "left_anti")
-    merged = replaced.select("src", "targets").unionByName(new_pages.select("src", "targets"))
-    return graph_from_pages(merged)
+    newest = new_pages.groupBy("src").agg(F.max("file").alias("file"))
+    latest = new_pages.join(newest, ["src", "file"], "left_semi").select("src", "targets")
+    kept = base_pages.join(newest, "src", "left_anti").select("src", "targets")
+    return graph_from_pages(kept.unionByName(latest))
+
+
+def _updated_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = read_table(spark, data_dir, DUMP_UPDATES)
+    return page_ops.page_targets(scan_records(lines)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def incremental_dump_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the graph of all dump files but the last, then fold the last file in."""
-    lines = dump_lines(spark, data_dir)
-    newest = lines.agg(F.max("file")).first()[0]
-    pages = page_ops.page_targets(scan_records(lines)).persist(StorageLevel.MEMORY_AND_DISK)
-    base = pages.where(F.col("file") != F.lit(newest))
-    new = pages.where(F.col("file") == F.lit(newest))
-    return incremental_dump_refresh(base, new).rows()
+    """The page graph of the dump, brought up to date with the later exports."""
+    return incremental_dump_refresh(_pages(spark, data_dir), _updated_pages(spark, data_dir)).rows()
+
+
+def update_impact_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the later exports change each page's rank and incoming links."""
+    folder = new_run_dir(spark, "update_impact")
+    pages = _pages(spark, data_dir)
+    old = materialize_graph(graph_from_pages(pages), join_path(folder, "old"))
+    new = materialize_graph(incremental_dump_refresh(pages, _updated_pages(spark, data_dir)), join_path(folder, "new"))
+    before, after = (iterate_ranks(graph, stop="tolerance").ranks for graph in (old, new))
+    return update_impact(old, new, before, after)

@@ -128,6 +128,8 @@ def ranking_trace_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-step converged count, total rank and rank held by pages without outlinks."""
     graph = _graph(spark, data_dir)
     run = iterate_ranks(graph, stop="plateau")
+    if run.n == 0:  # no step was made or saved
+        return spark.createDataFrame([], "step INT, converged BIGINT, total_rank DOUBLE, dangling_rank DOUBLE")
     store = RankStore(spark, run.run_dir)
     sums = store.states().groupBy("step").agg(
         F.sum("rank").alias("total_rank"),

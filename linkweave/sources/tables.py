@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 DUMP_LINES = "wiki_dump_lines"
+DUMP_UPDATES = "wiki_dump_updates"
 EDGES = "wiki_edges"
 ADJACENCY = "wiki_adjacency"
 RANK_STATE = "wiki_rank_state"

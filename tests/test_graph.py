@@ -3,6 +3,7 @@ from helpers import frame, graph_of
 from linkweave.operators import graph as G
 from linkweave.operators.pages import page_targets
 from linkweave.operators.profile import dump_summary
+from linkweave.operators.report import category_ranking, update_impact
 from linkweave.sources.dump import scan_records
 
 # A small made-up dump with repeated, labelled, self and red links, merged titles,
@@ -85,9 +86,48 @@ def test_incremental_refresh_replaces_links_of_refreshed_pages(spark):
 
     schema = "src STRING, targets ARRAY<STRING>"
     base = spark.createDataFrame([("A", ["B", "C"]), ("B", ["A"]), ("C", ["A", "D"])], schema)
-    newer = spark.createDataFrame([("A", ["D"]), ("D", ["B"]), ("A", ["C"])], schema)
+    newer = spark.createDataFrame([("1", "A", ["D"]), ("1", "D", ["B"]), ("1", "A", ["C"])], f"file STRING, {schema}")
     graph = incremental_dump_refresh(base, newer)
     assert sorted((r.src, r.dst) for r in graph.edges.collect()) == [
         ("A", "C"), ("A", "D"), ("B", "A"), ("C", "A"), ("C", "D"), ("D", "B"),
     ]
     assert graph.vertices.count() == 4
+
+
+def test_newer_exports_replace_the_links_of_their_pages(spark):
+    from linkweave.plans.dump_jobs import incremental_dump_refresh
+
+    base = spark.createDataFrame([("A", ["B", "N"]), ("B", ["A"]), ("C", ["A"])], "src STRING, targets ARRAY<STRING>")
+    newer = spark.createDataFrame(
+        [("1", "B", ["A"]), ("2", "B", ["C"]), ("2", "B", ["N", "X"]), ("1", "N", [])],
+        "file STRING, src STRING, targets ARRAY<STRING>",
+    )
+    graph = incremental_dump_refresh(base, newer)
+    assert {r.id for r in graph.vertices.collect()} == {"A", "B", "C", "N"}
+    edges = {(r.src, r.dst) for r in graph.edges.collect()}
+    assert edges == {("A", "B"), ("A", "N"), ("B", "C"), ("B", "N"), ("C", "A")}
+
+
+def test_update_impact_counts_new_and_lost_links(spark):
+    old = G.graph_from_edge_list(spark.createDataFrame([("A", "B"), ("B", "C"), ("C", None)], "src STRING, dst STRING"))
+    new = G.graph_from_edge_list(
+        spark.createDataFrame([("A", "C"), ("B", "C"), ("C", "D"), ("D", None)], "src STRING, dst STRING")
+    )
+    ranks = "id STRING, rank DOUBLE"
+    before = spark.createDataFrame([("A", 0.1), ("B", 0.2), ("C", 0.3)], ranks)
+    after = spark.createDataFrame([("A", 0.1), ("B", 0.1), ("C", 0.4), ("D", 0.2)], ranks)
+    rows = {tuple(r) for r in update_impact(old, new, before, after).collect()}
+    assert rows == {("A", 0.1, 0.1, 0, 0), ("B", 0.2, 0.1, 0, 1), ("C", 0.3, 0.4, 1, 0), ("D", None, 0.2, 1, 0)}
+
+
+def test_category_members_stand_by_rank_then_id(spark):
+    pages = spark.createDataFrame(
+        [("A", ["Category:X", "Category:X", "category:X"]), ("B", ["Category:X", "Category:Y"]), ("B", ["Category:X"]),
+         ("C", [":Category:X"]), ("Category:X", ["Category:X"])],
+        "src STRING, targets ARRAY<STRING>",
+    )
+    ranks = spark.createDataFrame([("A", 0.2), ("B", 0.2), ("C", 0.9), ("Category:X", 0.5)], "id STRING, rank DOUBLE")
+    assert {tuple(r) for r in category_ranking(pages, ranks).collect()} == {
+        ("Category:X", "Category:X", 0.5, 3, 1), ("Category:X", "A", 0.2, 3, 2), ("Category:X", "B", 0.2, 3, 3),
+        ("Category:Y", "B", 0.2, 1, 1),
+    }

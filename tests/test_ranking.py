@@ -4,7 +4,7 @@ import pytest
 
 from helpers import rank
 from linkweave.operators.graph import Graph, graph_from_edge_list
-from linkweave.operators.ranking import STATE_SCHEMA, RankStore, iterate_ranks
+from linkweave.operators.ranking import STATE_SCHEMA, RankStore, iterate_ranks, resume_run
 
 
 def graph_from(spark, vertices, edges):
@@ -159,3 +159,25 @@ def test_relative_stop_stays_within_two_percent_of_converged_ranks(spark):
     got = {r.id: r.rank for r in cheap.ranks.collect()}
     assert cheap.steps < k
     assert all(abs(got[v] - exact[v]) <= 0.02 * exact[v] for v in vertices)
+
+
+def test_topic_ranking_starts_from_the_topic(spark):
+    graph = graph_from(spark, ["A", "B", "C", "D"], [("A", "B"), ("B", "C"), ("D", "A")])
+    run = iterate_ranks(graph, stop="tolerance", topic=["A", "missing"])
+    got = {r.id: r.rank for r in run.ranks.collect()}
+    assert got == pytest.approx({"A": 0.15, "B": 0.1275, "C": 0.108375, "D": 0.0})
+    assert iterate_ranks(graph, stop="tolerance", topic=["missing"]).ranks.count() == 0
+
+
+def test_run_folder_alone_finishes_a_run(spark):
+    graph = graph_from(spark, ["A", "B", "C"], [("A", "B"), ("A", "C"), ("B", "C"), ("C", "A")])
+    whole = iterate_ranks(graph, stop="tolerance")
+    broken = iterate_ranks(graph, stop="tolerance", max_steps=3)
+    store = RankStore(spark, broken.run_dir)
+    store.write_state(4, store.read(3).limit(1))  # partly saved and not logged
+    want = {r.id: r.rank for r in whole.ranks.collect()}
+    # The second time there is nothing left to do.
+    for _ in range(2):
+        resumed = resume_run(spark, broken.run_dir, stop="tolerance")
+        assert resumed.steps == whole.steps and not resumed.capped
+        assert {r.id: r.rank for r in resumed.ranks.collect()} == pytest.approx(want)

@@ -2,13 +2,16 @@
 
 Two multinomials over hashed n-grams are counted: one over trusted documents,
 one over the whole corpus. A document's score is the mean logarithm of how much
-likelier its words and word pairs are under the first. Documents below a fixed
-score go; nothing is drawn at random. Everything runs in Spark's own functions.
+likelier its words and word pairs are under the first. How far these scores lie
+from 0 depends on the size of the corpus, so the score that a document needs is
+read off the trusted documents: all but the lowest of them reach it. Nothing is
+drawn at random. Everything runs in Spark's own functions.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +19,20 @@ from pyspark.sql import functions as F
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 BUCKETS = 10_000
-#: Labelled documents that make up the trusted side at most, chosen by a hash of their id.
-TRUSTED_DOCS = 20_000
-#: Documents with a lower mean log-likelihood ratio are rejected.
-MIN_RATIO = -0.08
+#: Documents with fewer words are rejected.
+MIN_WORDS = 50
+#: Share of the trusted documents that may score below the least ratio for keeping a document.
+TRUSTED_BELOW = 0.01
+#: Parts of the trusted documents; to find the least ratio, each part is scored by what the others hold.
+FOLDS = 10
+
+
+@dataclass(frozen=True)
+class GramWeights:
+    """The log ratio of every bucket, and the least mean of them with which a document is kept."""
+
+    buckets: list[float]
+    min_ratio: float
 
 
 def let(value: Column, use) -> Column:
@@ -81,31 +94,61 @@ def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     ).select("*", "_counts.*").drop("_counts")
 
 
-def gram_weights(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> list[float]:
+def _log_ratio(grams: Column, buckets: list[float], start: Column | int = 0) -> Column:
+    """Mean weight of a text's grams, 0 if it has none; the weight of gram 0 stands at ``start``."""
+    table = F.split(F.lit(",".join(f"{w:.6g}" for w in buckets)), ",").cast("array<double>")
+    total = F.aggregate(grams, F.lit(0.0), lambda s, g: s + F.get(table, g + start))
+    return F.when(F.size(grams) > 0, total / F.size(grams)).otherwise(0.0)
+
+
+def _log_ratios(trusted: list[int], everywhere: list[int]) -> list[float]:
+    """The log ratio of each bucket's probabilities, 0 where the corpus has nothing."""
+    good, total = sum(trusted) + BUCKETS, sum(everywhere) + BUCKETS
+    pairs = zip(trusted, everywhere, strict=True)
+    return [math.log((t + 1) / good * total / (n + 1)) if n else 0.0 for t, n in pairs]
+
+
+def gram_weights(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> GramWeights:
     """For each bucket, the log ratio of its probability in trusted documents to that in all documents.
 
-    ``trusted`` lists ids; no more than ``TRUSTED_DOCS`` of them count. All of
-    ``docs`` count for the corpus side. Without trusted text every weight is 0.
+    ``trusted`` lists the ids of trusted documents; all of them count, and all
+    of ``docs`` count for the corpus side. The least ratio for keeping a
+    document is the ``TRUSTED_BELOW`` quantile of the trusted documents that
+    are long enough to be kept, or of all of them if none is. For it, no
+    trusted document is scored by weights that it took part in, as these would
+    favour it over equally good documents that nobody labelled. Without trusted
+    text every weight is 0, and so is the least ratio.
     """
-    chosen = trusted.select(id_col).distinct().orderBy(F.xxhash64(id_col), id_col).limit(TRUSTED_DOCS)
-    marked = docs.select(id_col, text_col).join(F.broadcast(chosen.withColumn("trusted", F.lit(1))), id_col, "left")
+    chosen = trusted.select(id_col).distinct().withColumn("fold", F.pmod(F.xxhash64(id_col), F.lit(FOLDS)).cast("int"))
+    marked = docs.select(id_col, text_col).join(chosen, id_col, "left")
     hashes = F.transform(text_words(F.col(text_col)), lambda w: F.xxhash64(w))
-    grams = marked.select("trusted", F.explode(let(hashes, _with_pairs)).alias("gram"))
-    counted = grams.groupBy(F.pmod("gram", F.lit(BUCKETS)).alias("bucket")).agg(
-        F.count("*").alias("everywhere"), F.count("trusted").alias("in_trusted")
-    )
-    rows = counted.collect()
-    total, good = sum(r["everywhere"] for r in rows), sum(r["in_trusted"] for r in rows)
-    weights = [0.0] * BUCKETS
-    for r in rows if good else []:
-        p, q = (r["in_trusted"] + 1) / (good + BUCKETS), (r["everywhere"] + 1) / (total + BUCKETS)
-        weights[r["bucket"]] = math.log(p / q)
-    return weights
-
-
-def judge_quality(
-    docs: DataFrame, weights: list[float], text_col: str = "text", min_ratio: float = MIN_RATIO
-) -> DataFrame:
+    grams = marked.select("fold", F.explode(let(hashes, _with_pairs)).alias("gram"))
+    counted = grams.groupBy("fold", F.pmod("gram", F.lit(BUCKETS)).alias("bucket")).agg(F.count("*").alias("n"))
+    everywhere, in_trusted = [0] * BUCKETS, [0] * BUCKETS
+    in_fold = [[0] * BUCKETS for _ in range(FOLDS)]
+    for fold, bucket, n in counted.collect():
+        everywhere[bucket] += n
+        if fold is not None:
+            in_trusted[bucket] += n
+            in_fold[fold][bucket] = n
+    if not any(in_trusted):
+        return GramWeights([0.0] * BUCKETS, 0.0)
+    others = [[a - b for a, b in zip(in_trusted, own, strict=True)] for own in in_fold]
+    by_others = [w for rest in others for w in _log_ratios(rest, everywhere)]
+
+    def scored(words: Column) -> Column:
+        numbers = F.transform(_with_pairs(words), lambda h: F.pmod(h, F.lit(BUCKETS)).cast("int"))
+        ratio = let(numbers, lambda g: _log_ratio(g, by_others, F.col("fold") * BUCKETS))
+        return F.struct(F.size(words).alias("n_words"), ratio.alias("ratio"))
+
+    scores = docs.select(id_col, text_col).join(chosen, id_col).select(let(hashes, scored).alias("s")).select("s.*")
+    quantile = lambda ratio: F.percentile_approx(ratio, TRUSTED_BELOW, 10_000)
+    long_enough = F.when(F.col("n_words") >= MIN_WORDS, F.col("ratio"))
+    least = scores.where("n_words > 0").agg(F.coalesce(quantile(long_enough), quantile(F.col("ratio")))).first()[0]
+    return GramWeights(_log_ratios(in_trusted, everywhere), least)
+
+
+def judge_quality(docs: DataFrame, weights: GramWeights, text_col: str = "text") -> DataFrame:
     """Add the base counts, ``base_failed``, ``log_ratio`` and ``kept`` to every row.
 
     A text fails the base rules with fewer than 50 words, or if more than half
@@ -114,10 +157,8 @@ def judge_quality(
     """
     new = ("word_chars", "n_symbols", "n_dup_lines", "n_words", "n_repeat_words", "grams", "_counts", "base_failed", "log_ratio", "kept")
     rest = docs.select(*[c for c in docs.columns if c.lower() not in new])
-    table = F.split(F.lit(",".join(f"{w:.6g}" for w in weights)), ",").cast("array<double>")
-    total = F.aggregate("grams", F.lit(0.0), lambda s, g: s + F.get(table, g))
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     counted = text_statistics(rest, text_col)
-    ratio = F.when(F.size("grams") > 0, total / F.size("grams")).otherwise(0.0)
+    ratio = _log_ratio(F.col("grams"), weights.buckets)
     judged = counted.withColumn("base_failed", failed).withColumn("log_ratio", ratio).drop("grams")
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= min_ratio))
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= weights.min_ratio))

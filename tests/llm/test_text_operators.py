@@ -140,6 +140,17 @@ def test_quality_counts_and_verdict(spark):
     assert rows[len(texts) - 1].n_repeat_words == 3000 and rows[14].n_words == 0
 
 
+def test_no_more_bad_documents_are_kept_in_a_larger_corpus(spark, data_root):
+    shares = []
+    for size in ("sf0.01", "sf0.1"):
+        docs = spark.read.parquet(f"{data_root}/{size}/documents.parquet").select("doc_id", "text")
+        labels = spark.read.parquet(f"{data_root}/{size}/labels.parquet")
+        judged = judge_quality(docs, gram_weights(docs, labels.where("quality = 1 AND toxic = 0"))).where("NOT base_failed")
+        kept = judged.join(labels, "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("share"))
+        shares.append({r.quality: r.share for r in kept.collect()})
+    assert shares[1][0] <= shares[0][0] and all(s[1] > 0.95 for s in shares)
+
+
 def test_licences(spark):
     texts = ["Licensed under the Apache License, Version 2.0. MIT License", "licensed under CC BY-NC 4.0.", "cc by cc by", "apache", *ODD]
     docs = table(spark, texts)

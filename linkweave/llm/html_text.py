@@ -5,11 +5,15 @@ around it, half as many for each step outwards. An element's points are
 discounted by the share of its text that stands in links. The best element is
 taken to hold the article; it is kept with those of its siblings that score
 like text, and with the rest of the ``article`` or ``main`` element around it.
+
+Elements named like menus, advertisements and so on go first, unless the name
+can't mean that: layouts also put such words on what surrounds the article.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 from pyspark.sql import DataFrame
@@ -20,9 +24,9 @@ from linkweave.llm.arrow import each, text_function
 # Elements that never hold article text.
 DROPPED_TAGS = frozenset(
     "head title script style noscript template svg math iframe object embed canvas audio video map"
-    " nav footer aside form button select textarea input dialog menu".split()
+    " nav footer aside button select textarea input dialog menu".split()
 )
-# Words in a class, id or role that mark an element as something other than the article.
+# Words in a class, id or role that mark an element as something other than the article, if it doesn't hold the article.
 DROPPED_WORDS = frozenset(
     "ad ads adbox advert adverts advertisement advertising sponsor sponsored promo promotion banner popup modal overlay"
     " nav navbar navigation menu breadcrumb breadcrumbs pagination pager sidebar aside complementary widget"
@@ -30,11 +34,13 @@ DROPPED_WORDS = frozenset(
     " comment comments commentlist disqus replies respond reviews share sharing social related recommended"
     " newsletter subscribe subscription signup login search form toolbar skip hidden".split()
 )
+# Of these, the words for what often is longer than the article, or has article elements of its own.
+BESIDE_WORDS = frozenset("comment comments commentlist disqus replies respond reviews related recommended".split())
 # Page headers go, a header inside the article stays.
 HEADER_WORDS = frozenset(("header", "topbar"))
 BLOCK_TAGS = frozenset(
     "html body main article section div header hgroup address blockquote pre figure figcaption details summary center"
-    " h1 h2 h3 h4 h5 h6 p ul ol li dl dt dd table caption thead tbody tfoot tr td th hr fieldset legend".split()
+    " h1 h2 h3 h4 h5 h6 p ul ol li dl dt dd table caption thead tbody tfoot tr td th hr form fieldset legend".split()
 ) | DROPPED_TAGS
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # A start tag of the first kind ends an open element of the second, but not beyond the third.
@@ -50,15 +56,18 @@ CLOSES = {
 }
 _IN_PARAGRAPH_SCOPE = {"table", "td", "th", "button", "object", "html"}
 _WORDS = re.compile(r"[a-z]+")
+#: Text outside of p elements counts as a paragraph from this length on.
+PARAGRAPH_CHARS = 25
 
 
 class Element:
     """An open or closed element with the points its text has earned."""
 
-    __slots__ = ("tag", "parent", "dropped", "linked", "points", "chars", "link_chars")
+    __slots__ = ("tag", "parent", "dropped", "words", "titled", "linked", "points", "chars", "link_chars")
 
-    def __init__(self, tag: str, parent: Element | None, dropped: bool):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: Element | None, dropped: bool, words: set[str]):
+        self.tag, self.parent, self.dropped, self.words = tag, parent, dropped, words
+        self.titled = False  # holds a main element or a heading of the first level
         self.linked = tag == "a" or (parent is not None and parent.linked)
         self.points, self.chars, self.link_chars = 0.0, 0, 0
 
@@ -68,6 +77,9 @@ class Element:
             yield at
             at = at.parent
 
+    def in_article(self) -> bool:
+        return any(e.tag in ("article", "main") for e in self.ancestors())
+
     def score(self) -> float:
         return self.points * (1 - self.link_chars / self.chars) if self.chars else 0.0
 
@@ -77,37 +89,43 @@ class PageText(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.at = Element("", None, False)
-        self.parts: list[str] = []
-        self.link_chars = 0
-        self.blocks: list[tuple[Element, str]] = []
+        self.at = Element("", None, False, set())
+        self.parts: list[tuple[Element, str]] = []
+        self.blocks: list[tuple[Element, list[tuple[Element, str]]]] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS:
             self.end_block()
             self.end_element({"p"}, _IN_PARAGRAPH_SCOPE)
         elif tag == "br":
-            self.parts.append(" ")
+            self.parts.append((self.at, " "))
         if tag in CLOSES:
             self.end_element(*CLOSES[tag])
         if tag not in VOID_TAGS:
-            self.at = Element(tag, self.at, self.at.dropped or self.is_dropped(tag, attrs))
+            named = dict(attrs)
+            self.at = Element(tag, self.at, self.at.dropped or self.is_dropped(tag, named), self.words_of(tag, named))
+            if tag in ("h1", "main"):
+                for element in self.at.ancestors():
+                    element.titled = True
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # a slash doesn't end an HTML element
 
-    def is_dropped(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    def is_dropped(self, tag: str, named: dict[str, str | None]) -> bool:
         if tag in DROPPED_TAGS:
             return True
-        if tag in ("", "html", "body", "main"):
-            return False
-        named = dict(attrs)
-        if "hidden" in named or (named.get("aria-hidden") or "").lower() == "true":
-            return True
-        words = set(_WORDS.findall(" ".join(named.get(k) or "" for k in ("class", "id", "role")).lower()))
-        if words & DROPPED_WORDS:
-            return True
-        return (tag == "header" or bool(words & HEADER_WORDS)) and all(e.tag != "article" for e in self.at.ancestors())
+        unseen = "hidden" in named or (named.get("aria-hidden") or "").lower() == "true"
+        return unseen and tag not in ("html", "body", "main")
+
+    def words_of(self, tag: str, named: dict[str, str | None]) -> set[str]:
+        """What marks the element as something other than the article."""
+        if tag in ("html", "body", "main", "article"):
+            return set()
+        words = set(_WORDS.findall(" ".join(named.get(k) or "" for k in ("class", "id", "role")).lower())) | ({tag} & {"form", "header"})
+        found = words & DROPPED_WORDS
+        if words & HEADER_WORDS and all(e.tag != "article" for e in self.at.ancestors()):
+            found.add("header")
+        return found
 
     def end_element(self, tags: set[str], scope: set[str]) -> None:
         """End the innermost open element of ``tags`` unless one of ``scope`` lies inside it."""
@@ -126,29 +144,74 @@ class PageText(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self.at.dropped:
-            self.parts.append(data)
-            if self.at.linked:
-                self.link_chars += len(data)
+            self.parts.append((self.at, data))
 
     def end_block(self) -> None:
-        """Close the block of text that ends here and hand its points outwards."""
-        text = " ".join("".join(self.parts).split())
-        links = min(self.link_chars, len(text))
-        self.parts, self.link_chars = [], 0
-        if not text:
+        if any(not data.isspace() for _, data in self.parts):
+            self.blocks.append((self.at, self.parts))
+        self.parts = []
+
+    def paragraphs(self) -> list[tuple[list[Element], int]]:
+        """Where the page's article may stand: elements around each piece of its paragraphs, and the piece's length.
+
+        This is all text in article and main elements, or all paragraphs if there
+        is none; comments and the like count only where there is nothing else.
+        """
+        found = []
+        for block, parts in self.blocks:
+            plain = [(e, len(data.strip())) for e, data in parts if not e.linked]
+            if block.tag == "p" or block.in_article() or sum(n for _, n in plain) >= PARAGRAPH_CHARS:
+                found += [(list(e.ancestors()), n) for e, n in plain if n]
+        own = [x for x in found if not any(e.words & BESIDE_WORDS and not e.titled for e in x[0])]
+        return [x for x in own if x[0][0].in_article()] or own or found
+
+    def drop_named(self) -> None:
+        """Drop elements by their words, except where these mark most of the page's paragraphs."""
+        if not any(e.words for _, parts in self.blocks for part in parts for e in part[0].ancestors()):
             return
-        self.blocks.append((self.at, text))
-        points = 1 + text.count(",") + min(len(text) / 100, 3)
-        for element in self.at.ancestors():
-            element.chars += len(text)
-            element.link_chars += links
-            if element.tag in BLOCK_TAGS and element.tag not in ("p", "h1", "h2", "h3", "h4", "h5", "h6"):
-                element.points += points
-                points /= 2
+        paragraphs = self.paragraphs()
+        most = sum(n for _, n in paragraphs) / 2
+        held: Counter[Element] = Counter()
+        for around, n in paragraphs:
+            held.update({e: n for e in around if e.words})
+        for element in [e for e, n in held.items() if n > most]:
+            element.words = set()
+        by_word: Counter[str] = Counter()
+        for around, n in paragraphs:
+            by_word.update({word: n for word in set().union(*(e.words for e in around))})
+        usual = {word for word, n in by_word.items() if n > most}
+        if usual:
+            everywhere = not all(around[0].in_article() for around, _ in paragraphs)
+            for element in {e for _, parts in self.blocks for part in parts for e in part[0].ancestors() if e.words & usual}:
+                if everywhere or element.in_article():
+                    element.words = element.words - usual
+        self.blocks = [
+            (block, [part for part in parts if not any(e.words for e in part[0].ancestors())]) for block, parts in self.blocks
+        ]
+
+    def scored_blocks(self) -> list[tuple[Element, str]]:
+        """The text of every block, after handing its points outwards."""
+        found = []
+        for block, parts in self.blocks:
+            text = " ".join("".join(data for _, data in parts).split())
+            if not text:
+                continue
+            found.append((block, text))
+            links = min(sum(len(data) for e, data in parts if e.linked), len(text))
+            points = 1 + text.count(",") + min(len(text) / 100, 3)
+            for element in block.ancestors():
+                element.chars += len(text)
+                element.link_chars += links
+                if element.tag in BLOCK_TAGS and element.tag not in ("p", "h1", "h2", "h3", "h4", "h5", "h6"):
+                    element.points += points
+                    points /= 2
+        return found
 
     def main_text(self) -> str:
         self.end_block()
-        around = {id(e): e for block, _ in self.blocks for e in block.ancestors()}
+        self.drop_named()
+        blocks = self.scored_blocks()
+        around = {id(e): e for block, _ in blocks for e in block.ancestors()}
         if not around:
             return ""
         best = max(around.values(), key=Element.score)
@@ -160,7 +223,7 @@ class PageText(HTMLParser):
             id(e) for e in around.values()
             if e is best or (e.parent is best.parent and best.parent is not None and e.score() >= max(enough, 1))
         }
-        return "\n\n".join(text for block, text in self.blocks if any(id(e) in kept for e in block.ancestors()))
+        return "\n\n".join(text for block, text in blocks if any(id(e) in kept for e in block.ancestors()))
 
 
 def page_text(html: str | None) -> str:

@@ -170,6 +170,26 @@ def test_main_text_of_pages(spark):
     assert [r.text for r in extract_main_text(pages).collect()] == [page_text(html), "", "", "", "plain"]
 
 
+ARTICLE = ["A title", "The first part of a text, which is long enough.", "The second part of it, which is as long."]
+INNER = "<h1>{}</h1><p>{}</p><p>{}</p>".format(*ARTICLE)
+SIDEBAR = '<div class="sidebar"><p>Some other text, about the site.</p></div>'
+
+
+@pytest.mark.parametrize(
+    "body",
+    [
+        f'<div class="content-sidebar-wrap"><article>{INNER}</article>{SIDEBAR}</div>',
+        f'<div class="no-sidebar"><div>{INNER}</div></div>{SIDEBAR}',
+        f'<article class="post category-notices">{INNER}</article>{SIDEBAR}',
+        f'<form id="aspnetForm"><div class="search">Find</div><div>{INNER}</div>{SIDEBAR}</form>',
+        "<div>" + "".join(f'<div class="elementor-widget"><{t}>{x}</{t}></div>' for t, x in zip(("h1", "p", "p"), ARTICLE)) + f"</div>{SIDEBAR}",
+        f'<div>{INNER}</div><div id="comments"><article class="comment-body"><p>{"A reader says, well, a lot. " * 20}</p></article></div>',
+    ],
+)
+def test_layout_words_around_the_article_do_not_drop_it(body):
+    assert page_text(f"<html><body><nav><a href=/>Site</a></nav>{body}</body></html>").split("\n\n") == ARTICLE
+
+
 def test_token_totals_follow_changes_once(spark):
     store = new_run_dir(spark, "totals")
     count = "struct<source: string, lang: string, tokenizer: string, n_tokens: bigint>"

@@ -3,8 +3,10 @@
 Every block of text passes points for its length and its commas to the elements
 around it, half as many for each step outwards. An element's points are
 discounted by the share of its text that stands in links. The best element is
-taken to hold the article; it is kept with those of its siblings that score
-like text, and with the rest of the ``article`` or ``main`` element around it.
+taken to hold the article; it is kept with the rest of the ``article`` or
+``main`` element around it, and with the headings, paragraphs and sections
+beside it that aren't mostly links. Where that is less than half of the page's
+text, what stands beside the element around it is judged too, and so on.
 
 Elements named like menus, advertisements and so on go first, unless the name
 can't mean that: layouts also put such words on what surrounds the article.
@@ -58,6 +60,9 @@ _IN_PARAGRAPH_SCOPE = {"table", "td", "th", "button", "object", "html"}
 _WORDS = re.compile(r"[a-z]+")
 #: Text outside of p elements counts as a paragraph from this length on.
 PARAGRAPH_CHARS = 25
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+#: Text beside the article is kept up to this share of links, whatever its length.
+MAX_LINK_SHARE = 0.25
 
 
 class Element:
@@ -189,20 +194,20 @@ class PageText(HTMLParser):
             (block, [part for part in parts if not any(e.words for e in part[0].ancestors())]) for block, parts in self.blocks
         ]
 
-    def scored_blocks(self) -> list[tuple[Element, str]]:
-        """The text of every block, after handing its points outwards."""
+    def scored_blocks(self) -> list[tuple[Element, str, int]]:
+        """The text of every block and its characters in links, after handing its points outwards."""
         found = []
         for block, parts in self.blocks:
             text = " ".join("".join(data for _, data in parts).split())
             if not text:
                 continue
-            found.append((block, text))
             links = min(sum(len(data) for e, data in parts if e.linked), len(text))
+            found.append((block, text, links))
             points = 1 + text.count(",") + min(len(text) / 100, 3)
             for element in block.ancestors():
                 element.chars += len(text)
                 element.link_chars += links
-                if element.tag in BLOCK_TAGS and element.tag not in ("p", "h1", "h2", "h3", "h4", "h5", "h6"):
+                if element.tag in BLOCK_TAGS and element.tag not in ("p", *HEADINGS):
                     element.points += points
                     points /= 2
         return found
@@ -211,19 +216,48 @@ class PageText(HTMLParser):
         self.end_block()
         self.drop_named()
         blocks = self.scored_blocks()
-        around = {id(e): e for block, _ in blocks for e in block.ancestors()}
+        around = dict.fromkeys(e for block, _, _ in blocks for e in block.ancestors())
         if not around:
             return ""
-        best = max(around.values(), key=Element.score)
+        best = max(around, key=Element.score)
         for element in best.ancestors():
             if element.tag in ("article", "main"):
                 best = element
-        enough = best.score() / 5
-        kept = {
-            id(e) for e in around.values()
-            if e is best or (e.parent is best.parent and best.parent is not None and e.score() >= max(enough, 1))
-        }
-        return "\n\n".join(text for block, text in blocks if any(id(e) in kept for e in block.ancestors()))
+        inside, own = self.beside(best, around, blocks)
+        kept = [
+            (block, text) for i, (block, text, _) in enumerate(blocks) if i in own or any(e in inside for e in block.ancestors())
+        ]
+        while kept[-1][0].tag in HEADINGS and best not in kept[-1][0].ancestors():
+            kept.pop()  # a heading of something that isn't kept
+        return "\n\n".join(text for _, text in kept)
+
+    def beside(self, best: Element, around: dict[Element, None], blocks: list[tuple[Element, str, int]]) -> tuple[set[Element], set[int]]:
+        """Elements to keep, ``best`` among them, and numbers of blocks to keep that stand between them."""
+        children: dict[Element | None, list[Element]] = {}
+        for element in around:
+            children.setdefault(element.parent, []).append(element)
+        between: dict[Element, list[int]] = {}
+        for i, (block, _, _) in enumerate(blocks):
+            between.setdefault(block, []).append(i)
+        page = next(e for e in around if e.parent is None)
+        enough = max(best.score() / 5, 1)
+        inside, own, at, held = {best}, set(), best, best.chars - best.link_chars
+        while at.parent is not None:
+            others = [e for e in children[at.parent] if e is not at]
+            texts = between.get(at.parent, [])
+            for e in others:
+                # The title of a page is often a link to the page itself.
+                if e.tag == "h1" or e.link_chars <= MAX_LINK_SHARE * e.chars or e.score() >= enough:
+                    inside.add(e)
+                    held += e.chars - e.link_chars
+            for i in texts:
+                if blocks[i][2] <= MAX_LINK_SHARE * len(blocks[i][1]):
+                    own.add(i)
+                    held += len(blocks[i][1]) - blocks[i][2]
+            if 2 * held >= page.chars - page.link_chars and (others or texts or best.in_article()):
+                break
+            at = at.parent
+        return inside, own
 
 
 def page_text(html: str | None) -> str:

@@ -190,6 +190,24 @@ def test_layout_words_around_the_article_do_not_drop_it(body):
     assert page_text(f"<html><body><nav><a href=/>Site</a></nav>{body}</body></html>").split("\n\n") == ARTICLE
 
 
+LONG = "A long, long part, with many words, and more of them, and so on, until it ends. " * 20
+MENU = "<div><a href=/a>One</a> <a href=/b>Two</a></div>"
+
+
+@pytest.mark.parametrize(
+    "body",
+    [
+        "<div><h1>{}</h1><p>{}</p><div><p>{}</p><p>{}</p></div>%s</div>" % MENU,
+        "<div><h1><a href=/>{}</a></h1><div><p>{}</p></div><div><p>{}</p></div><div><p>{}</p></div>%s<h3>Menu</h3></div>" % MENU,
+        "<div>%s<div><h2>{}</h2></div>" % MENU + "<div><div><p>{}</p></div></div>" * 3 + "</div>",
+        "<div>{}<br><br><p>{}</p><div><p>{}</p></div><section>{}</section></div>%s" % MENU,
+    ],
+)
+def test_text_beside_the_longest_section_is_kept(body):
+    parts = ["A title", "A short lead.", LONG.strip(), "A short end."]
+    assert page_text(f"<html><body>{body.format(*parts)}</body></html>").split("\n\n") == parts
+
+
 def test_token_totals_follow_changes_once(spark):
     store = new_run_dir(spark, "totals")
     count = "struct<source: string, lang: string, tokenizer: string, n_tokens: bigint>"

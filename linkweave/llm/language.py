@@ -5,6 +5,9 @@ language's filter as one bit mask. An n-gram's rows, combined with AND, give
 all languages that contain it at once. A text counts these hits for each
 language, subtracts the hits that the filter's false positives alone would
 give, and takes the language with most of what is left.
+
+An n-gram has four characters, but two where a character stands for a syllable
+or a word: longer ones hardly ever repeat in such scripts.
 """
 
 from __future__ import annotations
@@ -21,8 +24,12 @@ from linkweave.llm.arrow import each, text_function
 from linkweave.llm.words import mix
 
 GRAM = 4
-#: A language's filter holds the n-grams that make up at least this share of its text: no more than 1 / MIN_SHARE.
-MIN_SHARE = 1 / 20_000
+#: N-grams that a language's filter holds at most.
+MAX_GRAMS = 20_000
+#: It holds those that make up at least 1 / MAX_GRAMS of the language's text, and rarer ones until all cover this share.
+MIN_COVER = 0.5
+# Code points of scripts with a character for each syllable or word: Ethiopic, kana and bopomofo, Han, Yi, Hangul.
+SYLLABIC = [(0x1200, 0x139F), (0x3040, 0x312F), (0x3400, 0x4DBF), (0x4E00, 0xA4CF), (0xAC00, 0xD7A3), (0xF900, 0xFAFF), (0x20000, 0x3FFFF)]
 FILTER_ROWS = 1 << 18
 FILTER_HASHES = 2
 #: Training texts per language; every one of them counts where there are fewer.
@@ -60,7 +67,13 @@ def text_grams(text: str | None) -> Iterator[np.ndarray]:
         if letter.any():
             if n < 1:  # a single letter with its spaces
                 codes, n = np.pad(codes, (0, 1 - n), constant_values=32), 1
-            yield mix(sum(codes[k : k + n] * _FACTORS[k] for k in range(GRAM)))
+            grams = sum(codes[k : k + n] * _FACTORS[k] for k in range(GRAM))
+            if codes.max() >= SYLLABIC[0][0]:
+                syllabic = np.logical_or.reduce([(codes >= a) & (codes <= b) for a, b in SYLLABIC])
+                short = syllabic[:-1] | syllabic[1:]
+                pairs = codes[:-1] * _FACTORS[0] + codes[1:] * _FACTORS[1]
+                grams = np.concatenate([grams[~short[:n]], pairs[short]])
+            yield mix(grams)
 
 
 def _rows_of(grams: np.ndarray) -> list[np.ndarray]:
@@ -121,6 +134,23 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 )
 
 
+def _least_counts(counts: DataFrame) -> dict[str, float]:
+    """For each language, how often an n-gram must occur to enter the filter.
+
+    A fraction is the share of the n-grams of the next lower count that doesn't fit in.
+    """
+    sizes = counts.groupBy("lang", "n").agg(F.count("*").alias("grams")).toPandas()
+    least = {}
+    for lang, own in sizes.sort_values("n", ascending=False).groupby("lang"):
+        total, held, covered = int((own["n"] * own["grams"]).sum()), 0, 0
+        for n, grams in zip(own["n"].tolist(), own["grams"].tolist(), strict=True):
+            if n * MAX_GRAMS < total and (covered >= MIN_COVER * total or held >= MAX_GRAMS):
+                break
+            least[lang] = n + 1 - min(1.0, (MAX_GRAMS - held) / grams)
+            held, covered = held + grams, covered + n * grams
+    return least
+
+
 def train_filters(
     labelled: DataFrame,
     id_col: str = "doc_id",
@@ -142,9 +172,12 @@ def train_filters(
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, docs_per_language / n))])
     chosen = known.where(F.pmod("h", F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30)).select("lang", "text")
     counts = chosen.mapInArrow(_count_grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    common = counts.join(F.broadcast(totals), "lang").where(F.col("n") >= F.col("total") * MIN_SHARE)
-    rows = common.select("lang", "gram").toPandas()
+    least = _least_counts(counts)
+    if not least:
+        return LanguageFilters.build({})
+    enough = F.create_map(*[F.lit(x) for pair in least.items() for x in pair])
+    drawn = F.shiftrightunsigned("gram", 50) / (1 << 14)  # from 0 to 1, the same for an n-gram in every run
+    rows = counts.where(F.col("n") + drawn >= enough[F.col("lang")]).select("lang", "gram").toPandas()
     grams = {k: g["gram"].to_numpy(np.int64).view(np.uint64) for k, g in rows.groupby("lang")}
     return LanguageFilters.build({k: grams[k] for k in sorted(grams, key=lambda k: (-sizes[k], k))})
 

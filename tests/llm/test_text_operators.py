@@ -114,6 +114,17 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in identify_language(table(spark, asked), train_filters(train.limit(0))).collect()} == {"und"}
 
 
+def test_languages_without_spaces(spark):
+    # Made-up languages of two-character words from 3000 Han characters each, some words much more frequent than others.
+    rnd = random.Random(12)
+    words = {g: ["".join(chr(first + rnd.randrange(3000)) for _ in "ab") for _ in range(8000)] for g, first in (("aa", 0x4E00), ("bb", 0x5600))}
+    weights = [1 / (i + 3) for i in range(8000)]
+    text = lambda lang, n: "".join(rnd.choices(words[lang], weights, k=n))
+    train = spark.createDataFrame([(i, text(g, 2000), g, None) for i in range(150) for g in words], SCHEMA)
+    rows = identify_language(table(spark, [text(g, 100) for g in words for _ in range(20)]), train_filters(train)).collect()
+    assert all(r.lang_pred == ("aa" if r.doc_id < 20 else "bb") and r.score > 0.3 for r in rows)
+
+
 def test_toxicity_of_held_out_texts(spark):
     # Made-up insults stand for toxic text.
     rnd = random.Random(4)

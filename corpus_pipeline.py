@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from linkweave.llm.components import SavedSteps
 from linkweave.llm.decontamination import find_benchmark_text
 from linkweave.llm.language import UNKNOWN, identify_language, train_filters
+from linkweave.llm.licenses import plain_words
 from linkweave.llm.near_duplicates import near_duplicate_groups
 from linkweave.llm.queries import vocabulary_file
 from linkweave.llm.repeated_passages import remove_repeated_passages
@@ -22,6 +23,8 @@ from linkweave.sources.tables import DOCUMENTS, read_table
 
 #: Texts with a smaller share of n-grams in their best language are in none of the known ones.
 MIN_LANGUAGE_SCORE = 0.2
+#: Shorter benchmark items, such as a name or "true", also stand in texts that don't come from the benchmark.
+MIN_BENCHMARK_WORDS = 8
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +57,10 @@ def first_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold benchmark passages."""
+    """Drop documents that hold passages of benchmark items of ``MIN_BENCHMARK_WORDS`` words or more."""
+    items = read_table(spark, sf_dir, "benchmark").where(F.size(plain_words(F.col("text"))) >= MIN_BENCHMARK_WORDS)
     rows = docs.select("text", F.struct(*docs.columns).alias("_row"))
-    found = find_benchmark_text(rows, read_table(spark, sf_dir, "benchmark"))
+    found = find_benchmark_text(rows, items)
     return found.where(F.size("hit_words") == 0).select("_row.*")
 
 

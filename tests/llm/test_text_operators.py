@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import without_benchmark
 from linkweave.llm.arrow import text_function
 from linkweave.llm.decontamination import find_benchmark_text
 from linkweave.llm.html_text import extract_main_text, page_text
@@ -90,6 +91,14 @@ def test_benchmark_passages_and_their_places(spark):
         assert all(not rows[i].hit_words and not rows[i].item_ids for i in range(2, len(docs)))
 
 
+def test_short_benchmark_answers_do_not_drop_documents(spark, tmp_path):
+    question = "Who wrote the book of nine silver lamps?"
+    items = spark.createDataFrame([("q1", question), ("a1", "true"), ("a2", "Ada Lamp")], "item_id STRING, text STRING")
+    items.write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = table(spark, ["It is true that Ada Lamp lives here.", f"Asked: {question}", None])
+    assert {r.doc_id for r in without_benchmark(spark, docs, str(tmp_path)).collect()} == {0, 2}
+
+
 def test_token_ids_match_the_library(spark):
     sentencepiece = pytest.importorskip("sentencepiece")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")

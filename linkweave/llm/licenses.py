@@ -26,8 +26,20 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
+_GPL, _BY_FSF = "gnu general public license", "as published by the free software foundation"
+#: Wordings of the GPL's file headers. They name the licence in full, as those of the LGPL and AGPL differ only there.
+_GPL_HEADERS = [
+    (f"gpl-{v}.0", wording, f"under the terms of the {wording}")
+    for v in (2, 3)
+    for wording in (
+        f"{_GPL} {_BY_FSF} either version {v} of the license",
+        f"{_GPL} {_BY_FSF} version {v} of the license",
+        f"{_GPL} version {v} {_BY_FSF}",
+    )
+]
 #: Label, key phrase and wording of notices; the key phrase is part of the wording.
 TEMPLATES = [
+    *_GPL_HEADERS,
     ("gpl-2.0", "public license version 2", "licensed under the gnu general public license version 2"),
     ("gpl-3.0", "public license version 3", "licensed under the gnu general public license version 3"),
     ("lgpl", "gnu lesser general public license", "under the terms of the gnu lesser general public license"),

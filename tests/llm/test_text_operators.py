@@ -181,6 +181,17 @@ def test_licences(spark):
     assert all(not rows[i].labels and rows[i].score == 0 for i in range(3, len(texts)))
 
 
+def test_gpl_file_headers(spark):
+    header = (
+        "This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU {}General Public License"
+        " as published by\n * the Free Software Foundation; either version {} of the License, or\n * (at your option) any later version."
+    )
+    kernel = "modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation."
+    docs = table(spark, [header.format("", 2), header.format("", 3), kernel, header.format("Lesser ", 3), header.format("Affero ", 3)])
+    rows = {r.doc_id: r.labels for r in scan_licenses(docs, document_frequencies(docs)).collect()}
+    assert [rows[i] for i in range(5)] == [["gpl", "gpl-2.0"], ["gpl", "gpl-3.0"], ["gpl", "gpl-2.0"], ["lgpl"], ["agpl"]]
+
+
 def test_main_text_of_pages(spark):
     html = """<html><head><title>T</title></head><body><header><a href=/>Site</a></header><div class="sidebar">Links, links</div>
     <article><header><h1>A &amp; B</h1></header><p>First   <b>part,<br>more<p>Second, part</p><ul><li>Item</ul><script>x("<p>no</p>")</script></article>

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from linkweave.llm.decontamination import find_benchmark_text
 from linkweave.llm.html_text import extract_main_text
 from linkweave.llm.language import LanguageFilters, identify_language, train_filters
+from linkweave.llm.lexical_search import rank_texts
 from linkweave.llm.licenses import document_frequencies, scan_licenses
 from linkweave.llm.near_duplicates import near_duplicate_groups
 from linkweave.llm.quality import gram_weights, judge_quality
@@ -127,3 +128,9 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join("labels", ",").alias("labels"),
         "score",
     )
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that share most with every benchmark item."""
+    docs = read_table(spark, data_dir, DOCUMENTS).select("doc_id", "text")
+    return rank_texts(docs, read_table(spark, data_dir, "benchmark"), keep=50)

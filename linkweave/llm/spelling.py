@@ -122,7 +122,9 @@ def near_words(words: DataFrame) -> DataFrame:
     tiles = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "word", "n", "length", "block", *group, F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second")
     )
-    dealt = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE)
+    # Comparing takes long for few bytes, so the number of tasks is fixed and not left to their size.
+    parts = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = tiles.repartition(parts, *_TILE).sortWithinPartitions(*_TILE)
     return dealt.mapInArrow(_compare, "one string, one_n long, two string, two_n long")
 
 

@@ -57,6 +57,11 @@ def first_body(xml: Column) -> Column:
     return F.when(tag_end > 0, body)
 
 
+def redirect_title(xml: Column) -> Column:
+    """Raw title that the first ``<redirect title="...`` of a record names, NULL if it has none."""
+    return _between(xml, F.instr(xml, '<redirect title="'), 17, '"')
+
+
 def link_targets(body: Column) -> Column:
     """Array of raw link targets in the body, in text order; empty for NULL."""
     return F.coalesce(F.regexp_extract_all(body, F.lit(LINK_PATTERN), 1), F.array().cast("array<string>"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkweave.functions.markup import first_body, first_title
+from linkweave.operators.pages import record_targets
 
 
 def validate_edge_list(edge_list: DataFrame) -> DataFrame:
@@ -120,13 +121,17 @@ def validate_rank_state(state: DataFrame, commit_log: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_records(records: DataFrame, unclosed: DataFrame) -> DataFrame:
-    """``(file, start_line, reason)`` for dump pieces that cannot become pages.
+def check_records(records: DataFrame) -> DataFrame:
+    """``(file, start_line, reason, src, targets)``: what is wrong with each complete record, and its narrow page form.
 
-    ``unclosed`` starts, complete records with ``no_title`` and titled records
-    with ``no_body``; the first reason that applies wins.
+    ``reason`` is ``no_title``, or else ``no_body``, or NULL for a sound record.
     """
     xml = F.col("xml")
     reason = F.when(first_title(xml).isNull(), "no_title").when(first_body(xml).isNull(), "no_body")
-    flagged = records.select("file", "start_line", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return record_targets(records.withColumn("reason", reason), ("file", "start_line", "reason")).drop("raw_title")
+
+
+def quarantined(checked: DataFrame, unclosed: DataFrame) -> DataFrame:
+    """``(file, start_line, reason)`` for dump pieces that cannot become pages: ``unclosed`` starts and faulty records."""
+    flagged = checked.where("reason IS NOT NULL").select("file", "start_line", "reason")
     return unclosed.select("file", "start_line", F.lit("unclosed").alias("reason")).unionByName(flagged)

@@ -10,12 +10,14 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkweave.functions.markup import page_key, redirect_title
 from linkweave.operators import pages as page_ops
 from linkweave.operators import profile
 from linkweave.operators.graph import Graph, graph_from_pages
 from linkweave.operators.ranking import iterate_ranks
 from linkweave.operators.report import category_ranking, update_impact
-from linkweave.operators.validate import quarantine_records
+from linkweave.operators.redirects import merge_redirects, page_redirects
+from linkweave.operators.validate import check_records, quarantined
 from linkweave.plans.pipeline import Published, materialize_graph, rank_dump
 from linkweave.sources.dump import frame_dump, scan_records
 from linkweave.sources.tables import DUMP_LINES, DUMP_UPDATES, read_table
@@ -113,10 +115,14 @@ def parse_dump_graph_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_dump_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag unclosed, untitled and bodiless pieces; written to a quarantine table."""
+    """Unclosed, untitled and bodiless pieces, from a quarantine table; the graph of the sound pages is saved beside it."""
+    folder = new_run_dir(spark, "quarantine")
     framing = frame_dump(dump_lines(spark, data_dir))
-    path = join_path(new_run_dir(spark, "quarantine"), "dump_records")
-    quarantine_records(framing.records, framing.unclosed).write.mode("overwrite").parquet(path)
+    check_records(framing.records).write.mode("overwrite").parquet(join_path(folder, "checked"))
+    checked = spark.read.parquet(join_path(folder, "checked"))
+    materialize_graph(graph_from_pages(checked.where("src IS NOT NULL")), join_path(folder, "graph"))
+    path = join_path(folder, "dump_records")
+    quarantined(checked, framing.unclosed).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -140,6 +146,16 @@ def category_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_ranking(pages, iterate_ranks(graph_from_pages(pages), stop="tolerance").ranks)
 
 
+def redirect_merged_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranks of the pages, with redirect pages merged into the pages that they lead to."""
+    records = _records(spark, data_dir).withColumn("redirect", page_key(redirect_title(F.col("xml"))))
+    pages = page_ops.page_targets(records, ("redirect",)).persist(StorageLevel.MEMORY_AND_DISK)
+    graph, merged = merge_redirects(graph_from_pages(pages), page_redirects(pages))
+    ranks = iterate_ranks(graph, stop="tolerance").ranks
+    redirects = merged.groupBy(F.col("end").alias("id")).agg(F.count("*").alias("redirects"))
+    return ranks.join(redirects, "id", "left").select("id", "rank", F.coalesce("redirects", F.lit(0)).alias("redirects"))
+
+
 def incremental_dump_refresh(base_pages: DataFrame, new_pages: DataFrame) -> Graph:
     """Fold newer exports, as narrow pages with their ``file``, into an existing narrow page table.
 

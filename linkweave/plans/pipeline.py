@@ -1,10 +1,12 @@
 """End-to-end ranking programs: raw input to published adjacency, count and ranking.
 
-``rank_dump`` is the whole program over dump lines; ``rank_edge_list`` and
-``rank_adjacency_table`` start from the later stages.  Each one
+``rank_dump_files`` is the whole program, from a folder of XML files to the
+published results, and ``rank_dump`` the same over a table of dump lines;
+``rank_edge_list`` and ``rank_adjacency_table`` start from the later stages.
+Each one
 
-1. builds the clean graph and writes it once to the run folder (the dump is
-   parsed once; every later stage reads the narrow graph, never the XML);
+1. builds the clean graph and writes it once to the run folder (a dump is parsed
+   by one job that saves its titles and links; nothing else reads the XML);
 2. publishes the adjacency file and the count file ``N=<n>``;
 3. ranks with a checkpoint and a commit-log entry per step;
 4. publishes the report (rank at least 5/N) in rank order.
@@ -25,11 +27,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkweave.operators.graph import Graph, graph_from_adjacency, graph_from_edge_list, graph_from_pages
-from linkweave.operators.pages import page_targets
+from linkweave.operators.pages import page_targets, record_targets
 from linkweave.operators.ranking import DAMPING, EPSILON, MAX_STEPS, RankRun, iterate_ranks
-from linkweave.operators.report import REPORT_MULTIPLE, rank_report
+from linkweave.operators.report import REPORT_MULTIPLE, rank_report, with_positions
 from linkweave.sources.dump import DEFAULT_CHUNK_LINES, scan_records
-from linkweave.sources.textio import result_paths, write_adjacency, write_count_file, write_ranking
+from linkweave.sources.files import PLACE, drop_file_heads, open_dump, placed_pieces
+from linkweave.sources.textio import (
+    read_adjacency,
+    read_count_file,
+    read_ranking,
+    result_paths,
+    write_adjacency,
+    write_count_file,
+    write_ranking,
+)
 from linkweave.workdir import join_path, new_run_dir
 
 log = logging.getLogger(__name__)
@@ -105,11 +116,38 @@ def rank_and_publish(
     return Published(graph, n, run, report, out, paths)
 
 
+def _saved(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def rank_dump(
     lines: DataFrame, out: str | None = None, *, chunk_lines: int = DEFAULT_CHUNK_LINES, **options
 ) -> Published:
     """The whole program over dump lines ``(file, line_no, line)``."""
-    return rank_and_publish(graph_from_pages(dump_pages(lines, chunk_lines)), out, **options)
+    out = out or new_run_dir(lines.sparkSession, "results")
+    pages = _saved(dump_pages(lines, chunk_lines).select("src", "targets"), join_path(out, "_pages"))
+    return rank_and_publish(graph_from_pages(pages), out, **options)
+
+
+def rank_dump_files(spark: SparkSession, path: str, out: str, **options) -> Published:
+    """The whole program from a folder of XML dump files (or one file) to results under the prefix ``out``."""
+    pieces = record_targets(placed_pieces(open_dump(spark.read, path)), PLACE).select(*PLACE, "src", "targets")
+    pages = drop_file_heads(_saved(pieces, join_path(out, "_pages"))).where("src IS NOT NULL")
+    return rank_and_publish(graph_from_pages(pages), out, **options)
+
+
+def published_pages(spark: SparkSession, out: str) -> DataFrame:
+    """``(id, outlinks, n, rank, position)`` as the three published files under ``out`` say.
+
+    One row for each line of the adjacency file; ``rank`` and ``position``, the line
+    number, are NULL for pages that the ranking file doesn't list.
+    """
+    paths = result_paths(out)
+    pages = read_adjacency(spark, paths["adjacency"])
+    ranking = with_positions(read_ranking(spark, paths["ranking"]), [F.col("part"), F.col("split"), F.col("place")])
+    n = read_count_file(spark, paths["count"])
+    return pages.join(ranking, "id", "left").select("id", "outlinks", F.lit(n).cast("long").alias("n"), "rank", "position")
 
 
 def rank_edge_list(edge_list: DataFrame, out: str | None = None, **options) -> Published:
@@ -134,8 +172,6 @@ def read_published(spark: SparkSession, out: str) -> DataFrame:
     Each result is one part file read back in order; line numbers come from
     the read order within that file.
     """
-    from linkweave.operators.report import with_positions
-
     frames = []
     for name, path in result_paths(out).items():
         df = spark.read.text(path, lineSep="\n").select(

@@ -119,16 +119,13 @@ def _kind_summary(df: DataFrame) -> DataFrame:
     )
 
 
-def _chunks(base: DataFrame, tags: RecordTags) -> DataFrame:
-    """One row per chunk of every file, with the state that crosses chunk boundaries.
+def _chunk_tags(base: DataFrame, tags: RecordTags) -> DataFrame:
+    """One row per chunk of every file: its tagged lines ``tl`` and what they amount to.
 
     A single aggregation per ``(file, chunk)`` collects the chunk's tagged
     lines in order (about two per page, at most ``chunk_lines``), and array
     functions read the chunk's first and last tag and the records closed
-    inside it.  One window per file over these rows (one row per chunk, so a
-    small table) then adds the neighbouring chunks' tags, ``carry`` (the start
-    line of a record still open when the chunk begins, else -1) and
-    ``end_offset`` (records ended in earlier chunks of the file).
+    inside it.
     """
     tag = F.struct(
         F.col("line_no"), F.col("first_kind"), F.col("last_kind"), F.col("n_inline"), F.col("n_restarted")
@@ -143,7 +140,7 @@ def _chunks(base: DataFrame, tags: RecordTags) -> DataFrame:
         F.slice(tl, 1, F.greatest(k - 1, F.lit(0))).alias("a"), F.slice(tl, 2, F.greatest(k - 1, F.lit(0))).alias("b")
     )
     inner_closes = F.size(F.filter(pairs, lambda p: (p["a"]["last_kind"] == "S") & (p["b"]["first_kind"] == "E")))
-    per_chunk = per_chunk.select(
+    return per_chunk.select(
         "file",
         "chunk",
         "tl",
@@ -152,10 +149,19 @@ def _chunks(base: DataFrame, tags: RecordTags) -> DataFrame:
         F.get(tl, k - 1)["line_no"].alias("c_last_line"),
         (F.aggregate(tl, F.lit(0), lambda acc, x: acc + x["n_inline"]) + inner_closes).alias("c_inner_ends"),
     )
+
+
+def _chunks(chunk_tags: DataFrame) -> DataFrame:
+    """The state that crosses chunk boundaries, one row per chunk.
+
+    One window per file over a few numbers per chunk adds the neighbouring
+    chunks' tags, ``carry`` (the start line of a record still open when the chunk
+    begins, else -1) and ``end_offset`` (records ended in earlier chunks of the file).
+    """
     by_file = Window.partitionBy("file").orderBy("chunk")
     before = by_file.rowsBetween(_UNBOUNDED, -1)
     after = Window.partitionBy("file").orderBy(F.desc("chunk")).rowsBetween(_UNBOUNDED, -1)
-    chunks = per_chunk.select(
+    chunks = chunk_tags.drop("tl").select(
         "*",
         F.last("c_last_kind", ignorenulls=True).over(before).alias("prev_kind_c"),
         F.last("c_last_line", ignorenulls=True).over(before).alias("prev_line_c"),
@@ -210,9 +216,11 @@ def frame_dump(
         "line",
         F.floor(F.col("line_no") / chunk_lines).cast("long").alias("chunk"),
     ).where(F.col("chunk").isNotNull())  # as the joins below ask, so that they share one exchange
-    chunks = _chunks(base, tags)
+    chunk_tags = _chunk_tags(base, tags)
+    chunks = _chunks(chunk_tags)
     chunk_state = chunks.select("file", "chunk", "carry", "end_offset")
-    unclosed = _unclosed(chunks)
+    next_kinds = chunks.select("file", "chunk", "next_kind_c")
+    unclosed = _unclosed(chunk_tags.select("file", "chunk", "tl").join(next_kinds, ["file", "chunk"]))
 
     # The one shuffle of the line text: by (file, chunk), for the window.
     w = Window.partitionBy("file", "chunk").orderBy("line_no")

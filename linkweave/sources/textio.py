@@ -120,6 +120,11 @@ def write_count_file(page_count: DataFrame, path: str) -> None:
     ).text(path, lineSep="\n")
 
 
+def read_count_file(spark: SparkSession, path: str) -> int:
+    """The number in the single line ``N=<n>``."""
+    return int(spark.read.text(path, lineSep="\n").first()["value"].removeprefix("N="))
+
+
 def ranking_lines(ranking: DataFrame) -> DataFrame:
     """``(position, value)`` lines ``id TAB rank`` of a ranking ``(id, rank, position)``."""
     line = F.concat_ws("\t", F.col("id"), number_text(F.col("rank")))
@@ -140,6 +145,18 @@ def write_ranking(ranking: DataFrame, path: str, single_file: bool = False) -> N
     lines.select("value").write.mode("overwrite").text(path, lineSep="\n")
 
 
+def read_ranking(spark: SparkSession, path: str) -> DataFrame:
+    """``(id, rank, part, split, place)``; the last three give the order of the lines."""
+    p = F.split(F.col("value"), "\t", -1)
+    return spark.read.text(path, lineSep="\n").select(
+        F.get(p, 0).alias("id"),
+        F.get(p, 1).cast("double").alias("rank"),
+        F.col("_metadata.file_name").alias("part"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+    )
+
+
 def result_paths(prefix: str) -> dict[str, str]:
     """Folders of the three published results under an output prefix (with or without '/')."""
     return {

@@ -1,42 +1,48 @@
 """Dump files arriving as a stream: link occurrences and the page count.
 
-Each arriving Parquet file holds complete dump files as lines ``(file,
-line_no, line)``.  A micro-batch frames and extracts its files with the same
-batch operators; its output goes to ``<sink>/batch_id=<id>``, overwritten
-if the batch is replayed, so a restart from the stream checkpoint neither
-loses nor repeats rows.  Results over the whole stream are read from the sink.
+Dump files arrive complete in a folder. A micro-batch reads its files in parallel
+parts, as the batch reader does, and keeps titles and links only. Its output goes
+to ``<sink>/batch_id=<id>``, overwritten if the batch is replayed, so a restart
+from the stream checkpoint neither loses nor repeats rows. Results over the whole
+stream are read from the sink.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linkweave.operators.pages import page_targets
-from linkweave.sources.dump import scan_records
+from linkweave.operators.pages import record_targets
+from linkweave.sources.files import PLACE, drop_file_heads, open_dump, placed_pieces, with_ordinals
 from linkweave.workdir import join_path
 
-LINES_SCHEMA = "file STRING, line_no BIGINT, line STRING"
-
-
-def _lines_stream(spark: SparkSession, source_dir: str, files_per_batch: int) -> DataFrame:
-    return spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
 
+def _start(
+    spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
+    result: Callable[[DataFrame], DataFrame], files_per_batch: int, available_now: bool,
+) -> StreamingQuery:
+    """Write ``result`` of each batch's complete records ``(file, split, place, src, targets)``."""
 
-def _run(stream: DataFrame, handler, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_dir)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        pieces = placed_pieces(batch).withColumn("complete", F.col("xml").isNotNull())
+        narrow = record_targets(pieces, [*PLACE, "complete"]).drop("raw_title").persist(StorageLevel.MEMORY_AND_DISK)
+        records = drop_file_heads(narrow).where("complete")
+        result(records).write.mode("overwrite").parquet(join_path(sink_dir, f"batch_id={batch_id}"))
+        narrow.unpersist()
+
+    stream = open_dump(spark.readStream.option("maxFilesPerTrigger", files_per_batch), source_dir)
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def _batch_path(sink_dir: str, batch_id: int) -> str:
-    return join_path(sink_dir, f"batch_id={batch_id}")
-
-
-def link_occurrences(lines: DataFrame) -> DataFrame:
+def link_occurrences(records: DataFrame) -> DataFrame:
     """``(file, ordinal, n, src, dst)``: normalised link occurrences of titled records."""
-    pages = page_targets(scan_records(lines))
+    pages = with_ordinals(records).where("src IS NOT NULL")
     return pages.select("file", "ordinal", "src", F.posexplode("targets").alias("pos", "dst")).select(
         "file", "ordinal", (F.col("pos") + 1).cast("long").alias("n"), "src", "dst"
     )
@@ -46,13 +52,11 @@ def start_link_stream(
     spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str, *,
     files_per_batch: int = 1, available_now: bool = True,
 ) -> StreamingQuery:
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        link_occurrences(batch).write.mode("overwrite").parquet(_batch_path(sink_dir, batch_id))
-
-    return _run(_lines_stream(spark, source_dir, files_per_batch), handle, checkpoint_dir, available_now)
+    return _start(spark, source_dir, sink_dir, checkpoint_dir, link_occurrences, files_per_batch, available_now)
 
 
 def stream_links_result(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """``(file, ordinal, n, src, dst)`` so far; ``file`` is the path of the dump file."""
     return spark.read.parquet(sink_dir).select("file", "ordinal", "n", "src", "dst")
 
 
@@ -60,11 +64,10 @@ def start_page_count_stream(
     spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str, *,
     files_per_batch: int = 1, available_now: bool = True,
 ) -> StreamingQuery:
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        keys = page_targets(scan_records(batch)).select(F.col("src").alias("id")).distinct()
-        keys.write.mode("overwrite").parquet(_batch_path(sink_dir, batch_id))
+    def keys(records: DataFrame) -> DataFrame:
+        return records.where("src IS NOT NULL").select(F.col("src").alias("id")).distinct()
 
-    return _run(_lines_stream(spark, source_dir, files_per_batch), handle, checkpoint_dir, available_now)
+    return _start(spark, source_dir, sink_dir, checkpoint_dir, keys, files_per_batch, available_now)
 
 
 def stream_page_count_result(spark: SparkSession, sink_dir: str) -> DataFrame:

@@ -1,6 +1,9 @@
+import os
+import tempfile
 import uuid
 
-from conftest import lines_of
+import pytest
+
 from linkweave.streaming import dump_stream, edge_stream
 from linkweave.workdir import checkpoint_root
 
@@ -10,23 +13,36 @@ def _folders(spark):
     return f"{root}/landing", f"{root}/sink", f"{root}/checkpoint"
 
 
-def test_dump_stream_equals_batch_and_survives_restart(spark):
+# Made-up dump files; one page is in both.
+FIRST = "<page><title>A</title><text>[[B]] [[B]] [[A]]</text></page>"
+SECOND = "start</page><page>\n<title>B</title>\n<text>[[A]]</text>\n</page>\n<page></page><page><title>A</title><text>[[C]]</text></page>"
+
+
+def _arrive(folder, name, text):
+    os.makedirs(folder, exist_ok=True)
+    with open(f"{folder}/.{name}", "w") as f:
+        f.write(text)
+    os.rename(f"{folder}/.{name}", f"{folder}/{name}")
+
+
+@pytest.mark.parametrize("split_bytes", ["128m", "9"])
+def test_dump_stream_equals_batch_and_survives_restart(spark, split_bytes):
     landing, sink, ckpt = _folders(spark)
-    # Two made-up dump files arriving one after the other; one page is in both.
-    first = lines_of(spark, {"a.xml": "<page><title>A</title><text>[[B]] [[B]] [[A]]</text></page>"})
-    second = lines_of(spark, {"b.xml": "<page>\n<title>B</title>\n<text>[[A]]</text>\n</page>\n<page><title>A</title></page>"})
-    first.coalesce(1).write.mode("append").parquet(landing)
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    _arrive(landing, "a.xml", FIRST)
     dump_stream.start_link_stream(spark, landing, sink, ckpt).awaitTermination()
-    second.coalesce(1).write.mode("append").parquet(landing)
+    _arrive(landing, "b.xml", SECOND)
     # A restart from the same checkpoint processes only the new file.
     dump_stream.start_link_stream(spark, landing, sink, ckpt).awaitTermination()
-    rows = sorted(tuple(r) for r in dump_stream.stream_links_result(spark, sink).collect())
-    assert rows == [("a.xml", 1, 1, "A", "B"), ("a.xml", 1, 2, "A", "B"), ("a.xml", 1, 3, "A", "A"), ("b.xml", 1, 1, "B", "A")]
-
-    landing2, sink2, ckpt2 = _folders(spark)
-    first.coalesce(1).write.mode("append").parquet(landing2)
-    second.coalesce(1).write.mode("append").parquet(landing2)
-    dump_stream.start_page_count_stream(spark, landing2, sink2, ckpt2).awaitTermination()
+    rows = sorted((r.file.rsplit("/", 1)[1], *r[1:]) for r in dump_stream.stream_links_result(spark, sink).collect())
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert rows == [
+        ("a.xml", 1, 1, "A", "B"), ("a.xml", 1, 2, "A", "B"), ("a.xml", 1, 3, "A", "A"), ("b.xml", 1, 1, "B", "A"), ("b.xml", 3, 1, "A", "C")
+    ]
+
+    _, sink2, ckpt2 = _folders(spark)
+    dump_stream.start_page_count_stream(spark, landing, sink2, ckpt2).awaitTermination()
     assert dump_stream.stream_page_count_result(spark, sink2).first().n == 2
 
 

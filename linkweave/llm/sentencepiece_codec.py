@@ -6,15 +6,18 @@ holds every adjacent pair that forms a piece, and the best-scored pair (the
 leftmost of equals) merges first until no pair is left. No piece of such a
 vocabulary has a space mark after another character, so a text can be cut
 before each stretch of spaces and each distinct segment is encoded once a task.
-Every Arrow batch hands its new segments to the library too and fails if a
+Short segments are merged together: their agendas are the rows of a matrix, and
+each step merges the best pair of every row. Every Arrow batch hands its new segments to the library too and fails if a
 single id differs.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import chain, groupby
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -27,6 +30,10 @@ _SEGMENTS = re.compile(f"{SPACE}+[^{SPACE}]*")
 MAX_KEPT_SEGMENTS = 200_000
 #: Longer segments are encoded each time they occur, so that the store stays small.
 MAX_KEPT_CHARS = 64
+#: Segments of up to these lengths share a matrix; longer ones are merged one by one.
+MATRIX_CHARS = (8, 12, 20, 40)
+
+_NO_RANK = np.int32(2**31 - 1)
 
 
 class PieceCodec:
@@ -59,6 +66,87 @@ class PieceCodec:
         if len(self.byte_ids) != 256:
             raise ValueError("the vocabulary has no byte pieces for unknown characters")
         self.kept: dict[str, bytes] = {}
+        self._fill_pair_table()
+
+    def _fill_pair_table(self) -> None:
+        """Which piece two pieces form: sorted keys of both ids, and the ids and ranks of what they form."""
+        pairs = sorted(
+            (self.ids[p[:i]] << 32 | self.ids[p[i:]], self.ids[p], rank)
+            for p, rank in self.ranks.items() for i in range(1, len(p)) if p[:i] in self.ids and p[i:] in self.ids
+        )
+        keys, formed, ranks = zip(*pairs, (2**63 - 1, -1, _NO_RANK))
+        self.pair_keys, self.pair_ids, self.pair_ranks = np.array(keys), np.array(formed, np.int32), np.array(ranks, np.int32)
+        letters = {ord(p): i for p, i in self.ids.items() if len(p) == 1}
+        self.letter_ids = np.full(max(letters) + 2, -1, np.int32)
+        self.letter_ids[list(letters)] = list(letters.values())
+
+    def _pairs(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and ranks of the pieces that pairs of ids form; -1 and the highest rank if there is none."""
+        keys = left.astype(np.int64) << 32 | right
+        at = np.searchsorted(self.pair_keys, keys)
+        found = (self.pair_keys[at] == keys) & (left >= 0) & (right >= 0)
+        return np.where(found, self.pair_ids[at], -1), np.where(found, self.pair_ranks[at], _NO_RANK)
+
+    def merge_together(self, segments: list[str], width: int) -> dict[str, bytes]:
+        """Packed ids of segments of up to ``width`` characters.
+
+        A character that is no piece keeps a number of its own, above all ids, and becomes bytes in the end.
+        """
+        codes = np.array(segments, f"U{width}").view(np.int32).reshape(len(segments), width)
+        letters = self.letter_ids[np.minimum(codes, len(self.letter_ids) - 1)]
+        used = np.arange(width) < np.array([len(s) for s in segments])[:, None]
+        symbols = np.full((len(segments), width + 1), -1, np.int32)
+        symbols[:, :-1] = np.where(used, np.where(letters < 0, codes + len(self.pieces), letters), -1)
+        rows = np.arange(len(segments))
+        formed, ranks = self._pairs(symbols[:, :-1], symbols[:, 1:])
+        places = np.arange(width)
+        out = {}
+        while len(rows):
+            best = ranks.argmin(axis=1)  # the leftmost of equals
+            row = np.arange(len(rows))
+            done = ranks[row, best] == _NO_RANK
+            if done.any():
+                ids = symbols[done]
+                ends = 4 * np.cumsum((ids >= 0).sum(axis=1))
+                data, start = ids[ids >= 0].tobytes(), 0
+                for i, end in zip(rows[done].tolist(), ends.tolist()):
+                    out[segments[i]] = data[start:end]
+                    start = end
+                for i in rows[done][(ids >= len(self.pieces)).any(axis=1)].tolist():
+                    out[segments[i]] = self._with_bytes(out[segments[i]])
+                rows, symbols, formed, ranks, best = (x[~done] for x in (rows, symbols, formed, ranks, best))
+                row = row[: len(rows)]
+            merged = formed[row, best]
+            later = places > best[:, None]
+            symbols[:, :-1] = np.where(later, symbols[:, 1:], symbols[:, :-1])
+            symbols[row, best] = merged
+            for pairs in (formed, ranks):
+                pairs[:, :-1] = np.where(later[:, :-1], pairs[:, 1:], pairs[:, :-1])
+            formed[:, -1], ranks[:, -1] = -1, _NO_RANK
+            formed[row, best], ranks[row, best] = self._pairs(merged, symbols[row, best + 1])
+            inner = np.flatnonzero(best > 0)
+            before = best[inner] - 1
+            formed[inner, before], ranks[inner, before] = self._pairs(symbols[inner, before], merged[inner])
+        return out
+
+    def _with_bytes(self, packed: bytes) -> bytes:
+        ids: list[int] = []
+        for i in np.frombuffer(packed, np.int32).tolist():
+            known = i < len(self.pieces)
+            ids += [i] if known else [self.byte_ids[b] for b in chr(i - len(self.pieces)).encode()]
+        return np.array(ids, np.int32).tobytes()
+
+    def merge_all(self, segments: list[str]) -> dict[str, bytes]:
+        """Packed ids of every segment."""
+        segments = sorted(segments, key=len)
+        out: dict[str, bytes] = {}
+        start = 0
+        for width in MATRIX_CHARS:
+            end = bisect_right(segments, width, key=len)
+            if end > start:
+                out |= self.merge_together(segments[start:end], width)
+            start = end
+        return out | {s: np.array(self.merge(s), np.int32).tobytes() for s in segments[start:]}
 
     def merge(self, segment: str) -> list[int]:
         """Ids of one segment: merge the best-ranked adjacent pair until none is left."""
@@ -104,9 +192,8 @@ class PieceCodec:
         kept = self.kept
         if len(kept) > MAX_KEPT_SEGMENTS:
             kept.clear()
-        new = {s: self.merge(s) for s in set().union(*split) if s not in kept}
-        self.check(new)
-        packed = {s: np.array(ids, np.int32).tobytes() for s, ids in new.items()}
+        packed = self.merge_all([s for s in set().union(*split) if s not in kept])
+        self.check(packed)
         kept.update(packed)
         end = np.array([self.end_id], np.int32).tobytes()
         out = [np.frombuffer(b"".join([kept[s] for s in segments]) + end, np.int32) for segments in split]
@@ -115,30 +202,30 @@ class PieceCodec:
                 del kept[s]
         return out
 
-    def check(self, encoded: dict[str, list[int]]) -> None:
+    def check(self, encoded: dict[str, bytes]) -> None:
         """Raise if the library encodes any of these segments in another way."""
-        segments = list(encoded)
+        segments = [s for s in encoded if s != SPACE]
         # The library puts a space mark in front itself.
-        for s, ids in zip(segments, self.library.encode([s[1:] for s in segments], num_threads=1), strict=True):
-            if s != SPACE and ids != encoded[s]:
-                raise ValueError(f"segment {s!r} encodes to {encoded[s]}, the library gives {ids}")
+        expected = self.library.encode([s[1:] for s in segments], num_threads=1)
+        if b"".join([encoded[s] for s in segments]) == np.array(list(chain.from_iterable(expected)), np.int32).tobytes():
+            return
+        for s, ids in zip(segments, expected, strict=True):
+            if (own := np.frombuffer(encoded[s], np.int32).tolist()) != ids:
+                raise ValueError(f"segment {s!r} encodes to {own}, the library gives {ids}")
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``: control ids vanish, bytes join up, the first space goes."""
         if self.bytes_of.keys().isdisjoint(ids):
             return self._trimmed("".join([self.surfaces[i] for i in ids]), ids)
         parts: list[str] = []
-        run = bytearray()
-        for i in [*ids, None]:
-            if i in self.bytes_of:
-                run.append(self.bytes_of[i])
-                continue
-            if run:
+        is_byte = self.bytes_of.__contains__
+        for bytes_only, run in groupby(ids, is_byte):
+            if bytes_only:
                 # Bytes that are no valid UTF-8 give one replacement character each.
-                parts.append(re.sub("[\udc80-\udcff]", "\ufffd", run.decode("utf-8", "surrogateescape")))
-                run.clear()
-            if i is not None:
-                parts.append(self.surfaces[i])
+                text = bytes([self.bytes_of[i] for i in run]).decode("utf-8", "surrogateescape")
+                parts.append(text if text.isprintable() else re.sub("[\udc80-\udcff]", "\ufffd", text))
+            else:
+                parts += map(self.surfaces.__getitem__, run)
         return self._trimmed("".join(parts), ids)
 
     def _trimmed(self, text: str, ids: list[int]) -> str:

@@ -63,18 +63,21 @@ PARAGRAPH_CHARS = 25
 HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 #: Text beside the article is kept up to this share of links, whatever its length.
 MAX_LINK_SHARE = 0.25
+#: Elements nested deeper than this count as part of the one around them, which keeps broken pages from taking long.
+MAX_DEPTH = 200
 
 
 class Element:
     """An open or closed element with the points its text has earned."""
 
-    __slots__ = ("tag", "parent", "dropped", "words", "titled", "linked", "points", "chars", "link_chars")
+    __slots__ = ("tag", "parent", "dropped", "words", "titled", "linked", "points", "chars", "link_chars", "depth")
 
     def __init__(self, tag: str, parent: Element | None, dropped: bool, words: set[str]):
         self.tag, self.parent, self.dropped, self.words = tag, parent, dropped, words
         self.titled = False  # holds a main element or a heading of the first level
         self.linked = tag == "a" or (parent is not None and parent.linked)
         self.points, self.chars, self.link_chars = 0.0, 0, 0
+        self.depth = parent.depth + 1 if parent is not None else 0
 
     def ancestors(self):
         at = self
@@ -95,10 +98,19 @@ class PageText(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.at = Element("", None, False, set())
+        self.too_deep: list[str] = []  # open tags without an element of their own
+        self.count_too_deep: Counter[str] = Counter()
         self.parts: list[tuple[Element, str]] = []
         self.blocks: list[tuple[Element, list[tuple[Element, str]]]] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.at.depth >= MAX_DEPTH and (self.at.dropped or not self.is_dropped(tag, dict(attrs))):
+            if tag in BLOCK_TAGS:
+                self.end_block()
+            if tag not in VOID_TAGS:
+                self.too_deep.append(tag)
+                self.count_too_deep[tag] += 1
+            return
         if tag in BLOCK_TAGS:
             self.end_block()
             self.end_element({"p"}, _IN_PARAGRAPH_SCOPE)
@@ -145,6 +157,13 @@ class PageText(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self.end_block()
+        if self.too_deep and self.at.depth <= MAX_DEPTH:
+            while self.count_too_deep[tag]:
+                ended = self.too_deep.pop()
+                self.count_too_deep[ended] -= 1
+                if ended == tag:
+                    break
+            return
         self.end_element({tag}, {"td", "th", "body"} - {tag} if tag not in ("table", "tr", "html") else set())
 
     def handle_data(self, data: str) -> None:

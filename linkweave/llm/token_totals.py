@@ -66,9 +66,14 @@ def commit_changes(changes: DataFrame, store: str, batch: str) -> None:
         F.sum("sign").alias("docs"),
         F.coalesce(F.sum(F.col("sign") * F.col("count.n_tokens")), F.lit(0)).cast("long").alias("tokens"),
     )
+    # A row without documents, so that a batch that has become empty replaces its old sums too.
+    nothing = changes.sparkSession.range(1).selectExpr(
+        "CAST(NULL AS STRING) AS source", "CAST(NULL AS STRING) AS lang", "CAST(NULL AS STRING) AS tokenizer",
+        "0L AS docs", "0L AS tokens",
+    )
     # Only this batch's folder is replaced, once the whole batch is written.
     (
-        sums.withColumn("batch", F.lit(batch))
+        sums.unionByName(nothing).withColumn("batch", F.lit(batch))
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(store)
     )
 

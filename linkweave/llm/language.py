@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkweave.llm.arrow import each, text_function
+from linkweave.llm.arrow import each, release_memory, text_function, text_slices
 from linkweave.llm.words import mix
 
 GRAM = 4
@@ -37,6 +37,8 @@ DOCS_PER_LANGUAGE = 2_000
 UNKNOWN = "und"
 #: Characters of a text looked at together, which bounds the memory for very long texts.
 SLICE_CHARS = 1 << 20
+#: Bytes of training texts whose n-grams are counted together.
+COUNTED_BYTES = 4 << 20
 
 _FACTORS = np.random.default_rng(11).integers(1, 2**63, GRAM, dtype=np.uint64) | np.uint64(1)
 _letters: np.ndarray | None = None
@@ -121,17 +123,21 @@ class LanguageFilters:
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of every n-gram for each language of a task's texts."""
+    """Counts of every n-gram for each language, for some MB of texts at a time."""
     for batch in batches:
-        texts: dict[str, list[np.ndarray]] = {}
-        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            texts.setdefault(lang, []).extend(text_grams(text))
-        for lang, grams in texts.items():
-            if grams:
-                found, counts = np.unique(np.concatenate(grams), return_counts=True)
-                yield pa.RecordBatch.from_pydict(
-                    {"lang": pa.array([lang] * len(found)), "gram": found.view(np.int64), "n": counts}
-                )
+        start = 0
+        for part in text_slices(batch.column(1), 10_000, COUNTED_BYTES):
+            texts: dict[str, list[np.ndarray]] = {}
+            for lang, text in zip(batch.column(0).slice(start, len(part)).to_pylist(), part.to_pylist(), strict=True):
+                texts.setdefault(lang, []).extend(text_grams(text))
+            start += len(part)
+            for lang, grams in texts.items():
+                if grams:
+                    found, counts = np.unique(np.concatenate(grams), return_counts=True)
+                    yield pa.RecordBatch.from_pydict(
+                        {"lang": pa.array([lang] * len(found)), "gram": found.view(np.int64), "n": counts}
+                    )
+    release_memory()
 
 
 def _least_counts(counts: DataFrame) -> dict[str, float]:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkweave.llm.arrow import each, text_function
+from linkweave.llm.arrow import each, row_function, text_function
 from linkweave.llm.components import SavedSteps
 from linkweave.llm.words import long_sequence_hashes, mix, word_hashes, word_spans
 
@@ -189,11 +189,8 @@ def remove_repeated_passages(
     around = passages.join(shared.select("name"), "name").groupBy("id").agg(F.collect_set("start").alias("starts"))
     around = steps.save(around, "shared")
 
-    cut = F.arrow_udf(
-        lambda text, starts: pa.array(
-            [windows_around(t, s, window) for t, s in zip(text.to_pylist(), starts.to_pylist(), strict=True)],
-            pa.struct([("a", pa.list_(pa.int64())), ("b", pa.list_(pa.int64())), ("start", pa.list_(pa.int32()))]),
-        ),
+    cut = row_function(
+        lambda text, starts: windows_around(text, starts, window),
         "struct<a: array<bigint>, b: array<bigint>, start: array<int>>",
     )
     candidates = texts.where(_maybe_in(around)).join(around, "id").where("text IS NOT NULL")
@@ -208,17 +205,9 @@ def remove_repeated_passages(
     )
     gone = steps.save(gone, "gone")
 
-    kind = "struct<n_words: int, n_removed: int, kept_text: string>"
-    arrow_kind = pa.struct([("n_words", pa.int32()), ("n_removed", pa.int32()), ("kept_text", pa.string())])
-    finish = F.arrow_udf(
-        lambda text, starts, whole: pa.array(
-            [
-                without_windows(t, s, window, bool(w))
-                for t, s, w in zip(text.to_pylist(), starts.to_pylist(), whole.to_pylist(), strict=True)
-            ],
-            arrow_kind,
-        ),
-        kind,
+    finish = row_function(
+        lambda text, starts, whole: without_windows(text, starts, window, bool(whole)),
+        "struct<n_words: int, n_removed: int, kept_text: string>",
     )
     names = ("n_words", "n_removed", "kept_text")
     rest = [c for c in docs.columns if c.lower() not in names]

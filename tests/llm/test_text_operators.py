@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -251,6 +252,25 @@ def test_token_totals_follow_changes_once(spark):
     assert {tuple(r) for r in token_totals(spark, store).collect()} == {("s", "en", "v2", 1, 7), (None, "en", "v1", 1, 0)}
 
 
+def test_a_batch_that_has_become_empty_counts_nothing(spark):
+    store = new_run_dir(spark, "totals")
+    schema = "doc_id INT, before STRUCT<source: STRING, lang: STRING, tokenizer: STRING, n_tokens: BIGINT>, after STRUCT<source: STRING, lang: STRING, tokenizer: STRING, n_tokens: BIGINT>"
+    changes = spark.createDataFrame([(1, None, ("web", "en", "v1", 7))], schema)
+    commit_changes(changes, store, "monday")
+    assert [tuple(r) for r in token_totals(spark, store).collect()] == [("web", "en", "v1", 1, 7)]
+    commit_changes(changes.limit(0), store, "monday")
+    assert token_totals(spark, store).collect() == []
+
+
+def test_deeply_nested_pages_take_no_longer_than_others():
+    paragraph = "<p>A long paragraph with commas, and words, that is the article of this page.</p>"
+    for depth in (10, 50_000):
+        html = f"<article>{'<div>' * depth}{paragraph}<script>no</script>{'</div>' * depth}<p>The end.</p></article><nav>menu</nav>"
+        start = time.process_time()
+        assert page_text(html).split("\n\n") == [paragraph[3:-4], "The end."]
+        assert time.process_time() - start < 5
+
+
 def test_empty_tables(spark):
     docs = table(spark, ["a"]).limit(0)
     benchmark = spark.createDataFrame([], "item_id STRING, text STRING")

@@ -18,6 +18,9 @@ PAGE_END = "</page>"
 # resumes right after the target.
 LINK_PATTERN = r"\[\[([^|\[\]]*)"
 
+# The label that may follow a link's target.
+LABEL_PATTERN = r"(?:\|[^|\[\]]*)?"
+
 # The three fixed replacements that turn a raw title or link target into a page
 # key, applied in this order.
 KEY_REPLACEMENTS = ((" ", "_"), ("&amp;", "&"), ("&quot;", '"'))
@@ -34,6 +37,11 @@ def _between(text: Column, open_at: Column, open_len: Column | int, close: str)
     return F.when((open_at > 0) & (stop > 0), F.substr(text, start, stop - start))
 
 
+def first_between(xml: Column, tag: str, end: str) -> Column:
+    """Text from the first ``tag`` up to the next ``end``, NULL without both."""
+    return _between(xml, F.instr(xml, tag), len(tag), end)
+
+
 def first_title(xml: Column) -> Column:
     """Raw text of the first ``<title>`` up to the next ``</title>``.
 
@@ -67,6 +75,18 @@ def link_targets(body: Column) -> Column:
     return F.coalesce(F.regexp_extract_all(body, F.lit(LINK_PATTERN), 1), F.array().cast("array<string>"))
 
 
+def link_labels(body: Column) -> Column:
+    """Array of the text that each link shows, in step with :func:`link_targets`.
+
+    This is what follows a ``|`` right after the target, up to the next ``|``,
+    ``[``, ``]`` or the end of the body, or else the target itself.
+    """
+    found = F.regexp_extract_all(body, F.lit(LINK_PATTERN + LABEL_PATTERN), 0)
+    link = lambda x: F.substring_index(x, "[[", -1)
+    labels = F.transform(found, lambda x: F.when(x.contains("|"), F.substring_index(x, "|", -1)).otherwise(link(x)))
+    return F.coalesce(labels, F.array().cast("array<string>"))
+
+
 def page_key(raw: Column) -> Column:
     """Normalise a raw title or link target into a page key.
 

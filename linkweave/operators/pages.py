@@ -8,10 +8,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkweave.functions.markup import first_body, first_title, link_targets, page_key
+from linkweave.functions.markup import (
+    first_between,
+    first_body,
+    first_title,
+    link_labels,
+    link_targets,
+    page_key,
+    redirect_title,
+)
 
 RECORD_ID = ("file", "ordinal")
 
@@ -66,3 +75,39 @@ def page_targets(records: DataFrame, ids: Sequence[str] = RECORD_ID) -> DataFram
     Records without a title are dropped with their links.
     """
     return record_targets(records, ids).where(F.col("src").isNotNull())
+
+
+def link_text_index(records: DataFrame) -> DataFrame:
+    """``(label, id, links, share)``: the pages that each link text leads to, with its number and share of such links.
+
+    Links in records without a title and links to missing pages don't count;
+    repeated links and links of a page to itself do.
+    """
+    body = first_body(F.col("xml"))
+    pairs = F.arrays_zip(link_labels(body).alias("label"), link_targets(body).alias("id"))
+    narrow = records.select(page_key(first_title(F.col("xml"))).alias("src"), pairs.alias("links")).where("src IS NOT NULL")
+    narrow = narrow.persist(StorageLevel.MEMORY_AND_DISK)
+    pages = narrow.select(F.col("src").alias("id")).distinct()
+    links = narrow.select(F.explode("links").alias("l")).select(page_key(F.col("l.label")).alias("label"), page_key(F.col("l.id")).alias("id"))
+    counted = links.groupBy("label", "id").agg(F.count("*").alias("links")).join(pages, "id", "left_semi")
+    totals = counted.groupBy("label").agg(F.sum("links").alias("total"))
+    return counted.join(totals, "label").select("label", "id", "links", (F.col("links") / F.col("total")).alias("share"))
+
+
+def newest_pages(records: DataFrame, order: Sequence[str]) -> DataFrame:
+    """``(id, ns, revised, redirect, body)`` of the newest record of every page.
+
+    Newest is the record with the greatest timestamp, and of equal ones that with
+    the greatest values in the columns ``order``. All values come from that record;
+    what it lacks is NULL.
+    """
+    xml = F.col("xml")
+    fields = F.struct(
+        first_between(xml, "<ns>", "</ns>").alias("ns"),
+        first_between(xml, "<timestamp>", "</timestamp>").alias("revised"),
+        page_key(redirect_title(xml)).alias("redirect"),
+        first_body(xml).alias("body"),
+    )
+    rows = records.select(page_key(first_title(xml)).alias("id"), *order, fields.alias("page")).where("id IS NOT NULL")
+    age = F.struct(F.col("page.revised").isNotNull(), "page.revised", *order)
+    return rows.groupBy("id").agg(F.max_by("page", age).alias("page")).select("id", "page.*")

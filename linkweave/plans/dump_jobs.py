@@ -14,6 +14,7 @@ from linkweave.functions.markup import page_key, redirect_title
 from linkweave.operators import pages as page_ops
 from linkweave.operators import profile
 from linkweave.operators.graph import Graph, graph_from_pages
+from linkweave.operators.neighbours import related_pages
 from linkweave.operators.ranking import iterate_ranks
 from linkweave.operators.report import category_ranking, update_impact
 from linkweave.operators.redirects import merge_redirects, page_redirects
@@ -22,7 +23,7 @@ from linkweave.plans.pipeline import Published, materialize_graph, rank_dump
 from linkweave.sources.dump import frame_dump, scan_records
 from linkweave.sources.tables import DUMP_LINES, DUMP_UPDATES, read_table
 from linkweave.sources.textio import read_edge_list, write_edge_list
-from linkweave.workdir import join_path, new_run_dir
+from linkweave.workdir import join_path, new_run_dir, saved_table
 
 
 def dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,6 +141,26 @@ def rank_dump_tolerance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report(rank_dump(dump_lines(spark, data_dir), stop="tolerance"))
 
 
+def link_text_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages that each link text leads to, as needed to recognise page names in other texts."""
+    return page_ops.link_text_index(_records(spark, data_dir))
+
+
+def current_page_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest revision of every page in the dump and its later exports, from a saved table."""
+    both = [
+        scan_records(read_table(spark, data_dir, name)).withColumn("export", F.lit(k))
+        for k, name in enumerate((DUMP_LINES, DUMP_UPDATES))
+    ]
+    pages = page_ops.newest_pages(both[0].unionByName(both[1]), ("export", "file", "ordinal"))
+    return saved_table(pages, join_path(new_run_dir(spark, "current_pages"), "pages"))
+
+
+def related_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to ten pages for every page that others most often link to together with it."""
+    return related_pages(_graph(spark, data_dir)[1])
+
+
 def category_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members of every category, by their rank in the whole graph."""
     pages = _pages(spark, data_dir)

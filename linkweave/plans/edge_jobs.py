@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkweave.operators import graph as graph_ops
+from linkweave.operators.hubs import hubs_and_authorities
 from linkweave.operators.ranking import RankStore, iterate_ranks
 from linkweave.operators.report import rank_order, top_k
 from linkweave.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
+from linkweave.operators.structure import bow_tie
 from linkweave.operators.validate import validate_edge_list
 from linkweave.plans.pipeline import ranks_with_steps, rank_edge_list
 from linkweave.sources.tables import EDGES, read_table
@@ -156,3 +158,13 @@ def approx_in_degree_quantiles_job(spark: SparkSession, data_dir: str) -> DataFr
 
 def heavy_hitter_targets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return heavy_hitters(edge_rows(spark, data_dir))
+
+
+def bow_tie_structure_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The core of pages that reach each other, and what leads into it, out of it or past it."""
+    return bow_tie(_graph(spark, data_dir))
+
+
+def hubs_and_authorities_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's score as an overview of good pages, and as a page that good overviews link to."""
+    return hubs_and_authorities(_graph(spark, data_dir))

@@ -41,7 +41,7 @@ from linkweave.sources.textio import (
     write_count_file,
     write_ranking,
 )
-from linkweave.workdir import join_path, new_run_dir
+from linkweave.workdir import join_path, new_run_dir, saved_table
 
 log = logging.getLogger(__name__)
 
@@ -116,24 +116,19 @@ def rank_and_publish(
     return Published(graph, n, run, report, out, paths)
 
 
-def _saved(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def rank_dump(
     lines: DataFrame, out: str | None = None, *, chunk_lines: int = DEFAULT_CHUNK_LINES, **options
 ) -> Published:
     """The whole program over dump lines ``(file, line_no, line)``."""
     out = out or new_run_dir(lines.sparkSession, "results")
-    pages = _saved(dump_pages(lines, chunk_lines).select("src", "targets"), join_path(out, "_pages"))
+    pages = saved_table(dump_pages(lines, chunk_lines).select("src", "targets"), join_path(out, "_pages"))
     return rank_and_publish(graph_from_pages(pages), out, **options)
 
 
 def rank_dump_files(spark: SparkSession, path: str, out: str, **options) -> Published:
     """The whole program from a folder of XML dump files (or one file) to results under the prefix ``out``."""
     pieces = record_targets(placed_pieces(open_dump(spark.read, path)), PLACE).select(*PLACE, "src", "targets")
-    pages = drop_file_heads(_saved(pieces, join_path(out, "_pages"))).where("src IS NOT NULL")
+    pages = drop_file_heads(saved_table(pieces, join_path(out, "_pages"))).where("src IS NOT NULL")
     return rank_and_publish(graph_from_pages(pages), out, **options)
 
 

@@ -16,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkweave.llm.components import SavedSteps
+
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 BUCKETS = 10_000
@@ -120,28 +122,33 @@ def gram_weights(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", te
     text every weight is 0, and so is the least ratio.
     """
     chosen = trusted.select(id_col).distinct().withColumn("fold", F.pmod(F.xxhash64(id_col), F.lit(FOLDS)).cast("int"))
-    marked = docs.select(id_col, text_col).join(chosen, id_col, "left")
-    hashes = F.transform(text_words(F.col(text_col)), lambda w: F.xxhash64(w))
-    grams = marked.select("fold", F.explode(let(hashes, _with_pairs)).alias("gram"))
-    counted = grams.groupBy("fold", F.pmod("gram", F.lit(BUCKETS)).alias("bucket")).agg(F.count("*").alias("n"))
+
+    def numbered(words: Column) -> Column:
+        numbers = F.transform(_with_pairs(words), lambda h: F.pmod(h, F.lit(BUCKETS)).cast("int"))
+        return F.struct(F.size(words).alias("n_words"), numbers.alias("grams"))
+
+    def counted(texts: DataFrame, *group: str) -> DataFrame:
+        return texts.select(*group, F.explode("grams").alias("bucket")).groupBy(*group, "bucket").agg(F.count("*").alias("n"))
+
+    found = let(F.transform(text_words(F.col(text_col)), lambda w: F.xxhash64(w)), numbered)
+    # The only join that moves texts. It takes the same way at every size, and both steps below read its result.
+    steps = SavedSteps(docs.sparkSession, "quality")
+    known = docs.select(id_col, text_col).join(chosen.hint("merge"), id_col).select("fold", found.alias("f")).select("fold", "f.*")
+    known = steps.save(known, "trusted")
     everywhere, in_trusted = [0] * BUCKETS, [0] * BUCKETS
     in_fold = [[0] * BUCKETS for _ in range(FOLDS)]
-    for fold, bucket, n in counted.collect():
-        everywhere[bucket] += n
-        if fold is not None:
-            in_trusted[bucket] += n
-            in_fold[fold][bucket] = n
+    for bucket, n in counted(docs.select(found.alias("f")).select("f.grams")).collect():
+        everywhere[bucket] = n
+    for fold, bucket, n in counted(known, "fold").collect():
+        in_trusted[bucket] += n
+        in_fold[fold][bucket] = n
     if not any(in_trusted):
         return GramWeights([0.0] * BUCKETS, 0.0)
     others = [[a - b for a, b in zip(in_trusted, own, strict=True)] for own in in_fold]
     by_others = [w for rest in others for w in _log_ratios(rest, everywhere)]
 
-    def scored(words: Column) -> Column:
-        numbers = F.transform(_with_pairs(words), lambda h: F.pmod(h, F.lit(BUCKETS)).cast("int"))
-        ratio = let(numbers, lambda g: _log_ratio(g, by_others, F.col("fold") * BUCKETS))
-        return F.struct(F.size(words).alias("n_words"), ratio.alias("ratio"))
-
-    scores = docs.select(id_col, text_col).join(chosen, id_col).select(let(hashes, scored).alias("s")).select("s.*")
+    ratio = _log_ratio(F.col("grams"), by_others, F.col("fold") * BUCKETS)
+    scores = known.select("n_words", ratio.alias("ratio"))
     quantile = lambda ratio: F.percentile_approx(ratio, TRUSTED_BELOW, 10_000)
     long_enough = F.when(F.col("n_words") >= MIN_WORDS, F.col("ratio"))
     least = scores.where("n_words > 0").agg(F.coalesce(quantile(long_enough), quantile(F.col("ratio")))).first()[0]

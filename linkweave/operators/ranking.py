@@ -116,7 +116,7 @@ EDGES_PER_PART = 50_000
 
 
 @dataclass(frozen=True)
-class _IndexedGraph:
+class IndexedGraph:
     """The graph with every page numbered by a unique 64-bit id.
 
     Titles are mapped to numbers once per run; every step then joins,
@@ -134,12 +134,19 @@ class _IndexedGraph:
     out_degrees: DataFrame  # (src, out_degree) on vids
     edges_per_part: int
 
+    def shares(self, ranks: DataFrame) -> DataFrame:
+        """``(id, share)`` for every edge of the pages in ``ranks(id, rank, out_degree)``; only the ranks move."""
+        parts = F.sequence(F.lit(0), _parts_of("out_degree", self.edges_per_part) - 1)
+        own = ranks.where("out_degree > 0").select(F.col("id").alias("src"), "rank", F.explode(parts).alias("part"))
+        share = (F.col("rank") / F.col("out_degree")).alias("share")
+        return self.wedges.join(own, ["src", "part"]).select(F.col("dst").alias("id"), share)
+
 
 def _parts_of(out_degree, edges_per_part: int):
     return F.ceil(F.col(out_degree) / edges_per_part).cast("int")
 
 
-def _index(graph: Graph, folder: str, parts: int, edges_per_part: int, saved: bool) -> _IndexedGraph:
+def index_graph(graph: Graph, folder: str, parts: int, edges_per_part: int, saved: bool) -> IndexedGraph:
     """Number the pages and cache the edges; ``saved`` takes the tables that an earlier run left in ``folder``."""
     spark = graph.vertices.sparkSession
     names = {name: f"{folder}/{name}" for name in ("vertex_ids", "numbered_edges", "out_degrees")}
@@ -165,10 +172,10 @@ def _index(graph: Graph, folder: str, parts: int, edges_per_part: int, saved: bo
     weighted = edges.join(out, "src").select("src", part.alias("part"), "dst", "out_degree")
     # Partitioned and sorted like a step's join needs it, so the edges neither move nor sort again.
     cached = weighted.repartition(parts, "src", "part").sortWithinPartitions("src", "part")
-    return _IndexedGraph(ids, cached.persist(StorageLevel.MEMORY_AND_DISK), out, edges_per_part)
+    return IndexedGraph(ids, cached.persist(StorageLevel.MEMORY_AND_DISK), out, edges_per_part)
 
 
-def _next_state(state: DataFrame, graph: _IndexedGraph, base: Column, damping: float) -> DataFrame:
+def next_state(state: DataFrame, graph: IndexedGraph, base: Column, damping: float) -> DataFrame:
     """``(id, rank, out_degree, prev)`` after one update of ``state``; ``base`` is what a page gets without links.
 
     The edges are already hash-partitioned by source and part, so only the
@@ -176,12 +183,8 @@ def _next_state(state: DataFrame, graph: _IndexedGraph, base: Column, damping: f
     incoming shares in one aggregation by page (partial sums map-side), so
     there is no join back to the ranks: one exchange per step.
     """
-    parts = F.sequence(F.lit(0), _parts_of("out_degree", graph.edges_per_part) - 1)
-    ranks = state.where("out_degree > 0").select(F.col("id").alias("src"), "rank", F.explode(parts).alias("part"))
-    share = (F.col("rank") / F.col("out_degree")).alias("share")
-    shares = graph.wedges.join(ranks, ["src", "part"]).select(F.col("dst").alias("id"), share)
     own = state.select("id", F.lit(0.0).alias("share"), F.col("rank").alias("prev"), "out_degree")
-    rows = own.unionByName(shares, allowMissingColumns=True)
+    rows = own.unionByName(graph.shares(state), allowMissingColumns=True)
     summed = rows.groupBy("id").agg(
         F.sum("share").alias("inflow"), F.max("prev").alias("prev"), F.max("out_degree").alias("out_degree")
     )
@@ -325,7 +328,7 @@ def iterate_ranks(
         return RankRun(vertices.select("id", F.lit(0.0).alias("rank")), start_step, False, stop, 0, run_dir)
 
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    indexed = _index(graph, store.run_dir, parts, edges_per_part, saved=resume)
+    indexed = index_graph(graph, store.run_dir, parts, edges_per_part, saved=resume)
 
     base = F.lit((1 - damping) / n)
     if topic is not None:
@@ -366,7 +369,7 @@ def iterate_ranks(
     while not done:
         step += 1
         obs = Observation(f"rank_step_{step}")
-        nxt = _next_state(state, indexed, base, damping).observe(obs, *_metrics(epsilon))
+        nxt = next_state(state, indexed, base, damping).observe(obs, *_metrics(epsilon))
         store.write_state(step, nxt)
         m = obs.get
         stats = StepStats(

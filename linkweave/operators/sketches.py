@@ -4,17 +4,14 @@
   partial sketches, no exact distinct;
 * in-degree quantiles: Spark's ``percentile_approx`` (Greenwald-Khanna
   summaries per task, merged), rank error at most ``1 / accuracy``;
-* heavy hitters: each task folds its rows into a Misra-Gries summary of at
-  most ``k`` counters (every counter low by at most ``rows / (k + 1)``), the
-  summaries are summed per target, so every estimate is low by at most
-  ``M / (k + 1)`` in total; only ``k`` rows per task are shuffled.
+* heavy hitters: ``approx_top_k``, a mergeable sketch of frequent items of
+  fixed size per task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,46 +31,17 @@ def approx_quantiles(df: DataFrame, column: str, qs: Sequence[float] = QUANTILES
     ).select(F.element_at(F.array(*[F.lit(float(q)) for q in qs]), F.col("_i") + 1).alias("q"), F.col(column).cast("long"))
 
 
-def _misra_gries(k: int):
-    """Per-task Misra-Gries summary with at most ``k`` counters, plus the task's row count.
-
-    Batches are folded in with exact counts; whenever more than ``k``
-    counters exist, the (k+1)-th largest count is subtracted from all of them
-    and non-positive ones are dropped.  Each subtraction removes at least
-    ``k + 1`` times the amount from the total, so no counter is low by more
-    than ``rows / (k + 1)``.
-    """
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            counters = counters.add(pdf["dst"].value_counts(), fill_value=0)
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters - cut
-                counters = counters[counters > 0]
-        out = pd.DataFrame({"dst": counters.index.astype(object), "cnt": counters.values.astype("int64")})
-        yield pd.concat([out, pd.DataFrame({"dst": [None], "cnt": [rows]})], ignore_index=True)
-
-    return summarise
-
-
-def heavy_hitters(links: DataFrame, share: float = 0.01, k: int = 2000) -> DataFrame:
+def heavy_hitters(links: DataFrame, share: float = 0.01, tracked: int = 10_000) -> DataFrame:
     """``(dst, link_rows)`` for targets holding at least ``share`` of the rows.
 
-    Estimates are low by at most ``M / (k + 1)`` and never high; a target is
-    reported when its estimate reaches ``share - 1 / (k + 1)`` of ``M``, so
-    every target at or above ``share`` is reported and none below
-    ``share - 1 / (k + 1)``.
+    Spark's sketch of frequent items follows up to ``tracked`` targets in each
+    task. Its estimates are never low, and high by at most about
+    ``3 / tracked`` of all rows, so every target at or above ``share`` is
+    reported and none that is further below it than this error.
     """
-    rows = links.where(F.col("dst").isNotNull()).select("dst")
-    summaries = rows.mapInPandas(_misra_gries(k), "dst string, cnt long")
-    merged = summaries.groupBy("dst").agg(F.sum("cnt").alias("link_rows")).checkpoint(eager=True)
-    total = merged.where(F.col("dst").isNull()).select("link_rows").first()
-    m = int(total[0]) if total and total[0] is not None else 0
-    bound = (share - 1.0 / (k + 1)) * m
-    return merged.where(F.col("dst").isNotNull() & (F.col("link_rows") >= F.lit(bound))).select(
-        "dst", F.col("link_rows").cast("long")
+    most = int(1 / share) * 2  # no more targets can reach half the share
+    found = links.where(F.col("dst").isNotNull()).agg(
+        F.expr(f"approx_top_k(dst, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("m")
     )
+    items = found.select(F.explode("top").alias("t"), "m").where(F.col("t.count") >= F.lit(share) * F.col("m"))
+    return items.select(F.col("t.item").alias("dst"), F.col("t.count").alias("link_rows"))

@@ -15,6 +15,7 @@ from linkweave.operators import pages as page_ops
 from linkweave.operators import profile
 from linkweave.operators.graph import Graph, graph_from_pages
 from linkweave.operators.neighbours import related_pages
+from linkweave.operators.rank_refresh import refresh_ranks
 from linkweave.operators.ranking import iterate_ranks
 from linkweave.operators.report import category_ranking, update_impact
 from linkweave.operators.redirects import merge_redirects, page_redirects
@@ -200,6 +201,15 @@ def incremental_dump_refresh_job(spark: SparkSession, data_dir: str) -> DataFram
     return incremental_dump_refresh(_pages(spark, data_dir), _updated_pages(spark, data_dir)).rows()
 
 
+def refreshed_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranks of the dump's pages, brought up to date with the later exports without ranking all pages again."""
+    folder = new_run_dir(spark, "refreshed_ranking")
+    pages = _pages(spark, data_dir)
+    before = iterate_ranks(graph_from_pages(pages), stop="tolerance").ranks
+    new = materialize_graph(incremental_dump_refresh(pages, _updated_pages(spark, data_dir)), folder)
+    return refresh_ranks(new, before).ranks
+
+
 def update_impact_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the later exports change each page's rank and incoming links."""
     folder = new_run_dir(spark, "update_impact")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linkweave.operators.graph import graph_from_edge_list
-from linkweave.operators.ranking import iterate_ranks
+from linkweave.operators.rank_refresh import refresh_ranks
 from linkweave.workdir import join_path
 
 EDGES_SCHEMA = "src STRING, dst STRING"
@@ -52,14 +52,13 @@ def in_degree_result(spark: SparkSession, sink_dir: str) -> DataFrame:
 
 def start_rank_refresh_stream(
     spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str, *,
-    files_per_batch: int = 1, available_now: bool = True, relative_tolerance: float = 1e-4,
+    files_per_batch: int = 1, available_now: bool = True, max_error: float = 1e-3,
 ) -> StreamingQuery:
-    """Append each batch to the edge store, then re-rank the grown graph.
+    """Append each batch to the edge store, then bring the ranks of the grown graph up to date.
 
-    Ranking is warm-started from the previous batch's ranks (new pages start
-    at 1/N) and stops once no page moves by more than ``relative_tolerance``
-    of its rank in a step, so a refresh costs only the steps the new links
-    disturb.  Ranks of the final refresh cover every link of the stream.
+    A refresh starts from the previous batch's ranks and moves only the rank
+    that the new links change, until the errors of all pages add up to at most
+    ``max_error``. Ranks of the final refresh cover every link of the stream.
     """
     edges_dir = join_path(sink_dir, "edges")
     ranks_dir = join_path(sink_dir, "ranks")
@@ -67,23 +66,11 @@ def start_rank_refresh_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.select("src", "dst").write.mode("overwrite").parquet(join_path(edges_dir, f"batch_id={batch_id}"))
         graph = graph_from_edge_list(spark.read.parquet(edges_dir).select("src", "dst"))
-        start = None
-        if batch_id > 0:
-            previous = spark.read.parquet(join_path(ranks_dir, f"batch_id={batch_id - 1}"))
-            n = graph.vertices.count()
-            start = graph.vertices.join(previous, "id", "left").select(
-                "id", F.coalesce("rank", F.lit(1.0 / n if n else 0.0)).alias("rank")
-            )
-        run = iterate_ranks(
-            graph,
-            stop="relative",
-            relative_tolerance=relative_tolerance,
-            start=start,
-            run_dir=join_path(sink_dir, f"_runs/batch_id={batch_id}"),
-        )
-        run.ranks.withColumn("steps", F.lit(run.steps)).write.mode("overwrite").parquet(
-            join_path(ranks_dir, f"batch_id={batch_id}")
+        previous = spark.read.parquet(join_path(ranks_dir, f"batch_id={batch_id - 1}")) if batch_id else None
+        run = refresh_ranks(
+            graph, previous, max_error=max_error, run_dir=join_path(sink_dir, f"_runs/batch_id={batch_id}")
         )
+        run.ranks.write.mode("overwrite").parquet(join_path(ranks_dir, f"batch_id={batch_id}"))
 
     return _start(_edges_stream(spark, source_dir, files_per_batch), handle, checkpoint_dir, available_now)
 

@@ -4,6 +4,7 @@ import uuid
 
 import pytest
 
+from helpers import rank
 from linkweave.streaming import dump_stream, edge_stream
 from linkweave.workdir import checkpoint_root
 
@@ -55,3 +56,14 @@ def test_in_degree_stream_counts_once(spark):
     edge_stream.start_in_degree_stream(spark, landing, sink, ckpt).awaitTermination()
     got = sorted(tuple(r) for r in edge_stream.in_degree_result(spark, sink).collect())
     assert got == [("", 1, 1), (" B", 1, 1), ("B", 3, 2)]
+
+
+def test_rank_refresh_stream_ends_with_the_ranks_of_the_whole_graph(spark):
+    landing, sink, ckpt = _folders(spark)
+    rows = [("A", "B"), ("B", "C"), ("C", "A"), ("A", None), ("D", "A"), ("D", "B"), ("B", "D"), ("E", None)]
+    for part in (rows[:4], rows[4:]):
+        spark.createDataFrame(part, "src STRING, dst STRING").coalesce(1).write.mode("append").parquet(landing)
+        edge_stream.start_rank_refresh_stream(spark, landing, sink, ckpt).awaitTermination()
+    exact, _, _ = rank(set("ABCDE"), {r for r in rows if r[1]}, stop="fixed", steps=200)
+    got = {r.id: r.rank for r in edge_stream.rank_refresh_result(spark, sink).collect()}
+    assert got == pytest.approx(exact, abs=1e-3)

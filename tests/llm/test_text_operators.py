@@ -92,6 +92,30 @@ def test_benchmark_passages_and_their_places(spark):
         assert all(not rows[i].hit_words and not rows[i].item_ids for i in range(2, len(docs)))
 
 
+def test_benchmark_in_several_blocks_gives_the_same_places(spark):
+    rnd = random.Random(23)
+    words = [f"w{i}" for i in range(12)]
+    items = [(f"q{i}", " ".join(rnd.choices(words, k=rnd.choice((2, 3, 5, 9))))) for i in range(12)]
+    texts = [", ".join(rnd.choices(words, k=60)) for _ in range(20)] + ODD
+    benchmark = spark.createDataFrame(items, "item_id STRING, text STRING")
+    found = [
+        find_benchmark_text(table(spark, texts), benchmark, window_words=3, block_bytes=size).orderBy("doc_id").collect()
+        for size in (1 << 20, 60)
+    ]
+    assert found[0] == found[1]
+    for row in found[0]:
+        own = re.findall(r"[0-9A-Za-z\x80-\U0010ffff]+", (texts[row.doc_id] or "").lower())
+        hit, ids = set(), set()
+        for item_id, item in items:
+            parts = item.split()
+            for window in [parts[k : k + 3] for k in range(max(1, len(parts) - 2))]:
+                for k in range(len(own) - len(window) + 1):
+                    if own[k : k + len(window)] == window:
+                        hit |= set(range(k, k + len(window)))
+                        ids.add(item_id)
+        assert (row.n_words, row.hit_words, row.item_ids) == (len(own), sorted(hit), sorted(ids))
+
+
 def test_short_benchmark_answers_do_not_drop_documents(spark, tmp_path):
     question = "Who wrote the book of nine silver lamps?"
     items = spark.createDataFrame([("q1", question), ("a1", "true"), ("a2", "Ada Lamp")], "item_id STRING, text STRING")

@@ -69,6 +69,15 @@ def test_hub_scores_match_matrix_products(spark):
     assert [found[p][1] for p in pages] == pytest.approx(new.tolist(), abs=1e-9)
 
 
+def test_hub_scores_do_not_depend_on_how_edges_are_spread(spark):
+    rnd = random.Random(4)
+    pages = [f"p{i}" for i in range(12)]
+    edges = {(a, b) for a, b in ((rnd.choice(pages), rnd.choice(pages[:4])) for _ in range(60)) if a != b}
+    whole, spread = (hubs_and_authorities(table(spark, pages, edges), max_steps=4, edges_per_part=n).collect() for n in (1000, 2))
+    found = {r.id: (r.authority, r.hub) for r in spread}
+    assert found == {r.id: pytest.approx((r.authority, r.hub), abs=1e-12) for r in whole}
+
+
 @pytest.mark.parametrize("per_block", [1000, 3])
 def test_related_pages_match_plain_python(spark, per_block):
     rnd = random.Random(6)

@@ -51,13 +51,12 @@ def refresh_ranks(
     """
     spark = graph.vertices.sparkSession
     run_dir = run_dir or new_run_dir(spark, "refresh")
-    vertices = graph.vertices.select("id")
-    n = vertices.count()
+    indexed = index_graph(graph, run_dir, edges_per_part, saved=False)
+    n = indexed.ids.count()
     if n == 0:
-        return RankRefresh(vertices.select("id", F.lit(0.0).alias("rank")), 0.0)
+        indexed.wedges.unpersist()
+        return RankRefresh(graph.vertices.select("id", F.lit(0.0).alias("rank")), 0.0)
     base = (1 - damping) / n
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    indexed = index_graph(graph, run_dir, parts, edges_per_part, saved=False)
 
     start = indexed.ids.select("id", "vid", F.lit(base).alias("rank"))
     if previous is not None:

@@ -30,6 +30,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from math import ceil
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -113,6 +114,8 @@ def _state(out_degrees: DataFrame, ranks: DataFrame) -> DataFrame:
 
 # Edges of one source that stay together; a source with more is split over several parts.
 EDGES_PER_PART = 50_000
+# Edges that one task adds up. A target costs a row for each task that links to it, so few large tasks move less.
+EDGES_PER_TASK = 8_000_000
 
 
 @dataclass(frozen=True)
@@ -133,12 +136,15 @@ class IndexedGraph:
     wedges: DataFrame  # (src, part, dst, out_degree) on vids
     out_degrees: DataFrame  # (src, out_degree) on vids
     edges_per_part: int
+    tasks: int  # that the edges are partitioned for
 
     def shares(self, ranks: DataFrame) -> DataFrame:
         """``(id, share)`` for every edge of the pages in ``ranks(id, rank, out_degree)``; only the ranks move."""
         parts = F.sequence(F.lit(0), _parts_of("out_degree", self.edges_per_part) - 1)
         own = ranks.where("out_degree > 0").select(F.col("id").alias("src"), "rank", F.explode(parts).alias("part"))
         share = (F.col("rank") / F.col("out_degree")).alias("share")
+        # Partitioned like the edges, as Spark would otherwise move both to its own number of partitions.
+        own = own.repartition(self.tasks, "src", "part")
         return self.wedges.join(own, ["src", "part"]).select(F.col("dst").alias("id"), share)
 
 
@@ -146,7 +152,13 @@ def _parts_of(out_degree, edges_per_part: int):
     return F.ceil(F.col(out_degree) / edges_per_part).cast("int")
 
 
-def index_graph(graph: Graph, folder: str, parts: int, edges_per_part: int, saved: bool) -> IndexedGraph:
+def edge_tasks(spark: SparkSession, edges: int) -> int:
+    """How many tasks add up the shares of so many edges: one for each core, or several for very large graphs."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, ceil(edges / (cores * EDGES_PER_TASK)))
+
+
+def index_graph(graph: Graph, folder: str, edges_per_part: int, saved: bool) -> IndexedGraph:
     """Number the pages and cache the edges; ``saved`` takes the tables that an earlier run left in ``folder``."""
     spark = graph.vertices.sparkSession
     names = {name: f"{folder}/{name}" for name in ("vertex_ids", "numbered_edges", "out_degrees")}
@@ -171,8 +183,9 @@ def index_graph(graph: Graph, folder: str, parts: int, edges_per_part: int, save
     part = F.pmod(F.xxhash64("dst"), _parts_of("out_degree", edges_per_part)).cast("int")
     weighted = edges.join(out, "src").select("src", part.alias("part"), "dst", "out_degree")
     # Partitioned and sorted like a step's join needs it, so the edges neither move nor sort again.
-    cached = weighted.repartition(parts, "src", "part").sortWithinPartitions("src", "part")
-    return IndexedGraph(ids, cached.persist(StorageLevel.MEMORY_AND_DISK), out, edges_per_part)
+    tasks = edge_tasks(spark, edges.count())
+    cached = weighted.repartition(tasks, "src", "part").sortWithinPartitions("src", "part")
+    return IndexedGraph(ids, cached.persist(StorageLevel.MEMORY_AND_DISK), out, edges_per_part, tasks)
 
 
 def next_state(state: DataFrame, graph: IndexedGraph, base: Column, damping: float) -> DataFrame:
@@ -321,17 +334,16 @@ def iterate_ranks(
     store = RankStore(spark, run_dir)
 
     vertices = graph.vertices.select("id")
-    if n is None:
-        n = vertices.count()
     limit = steps if stop == "fixed" else max_steps
     if stop == "fixed" and steps is None:
         raise ValueError("the fixed stop rule needs steps")
+    indexed = index_graph(graph, store.run_dir, edges_per_part, saved=resume)
+    if n is None:
+        n = indexed.ids.count()
     if n == 0:
+        indexed.wedges.unpersist()
         return RankRun(vertices.select("id", F.lit(0.0).alias("rank")), start_step, False, stop, 0, run_dir)
 
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    indexed = index_graph(graph, store.run_dir, parts, edges_per_part, saved=resume)
-
     base = F.lit((1 - damping) / n)
     if topic is not None:
         found = [row["vid"] for row in indexed.ids.where(F.col("id").isin(list(topic))).collect()]
@@ -341,7 +353,7 @@ def iterate_ranks(
         base = F.when(F.col("id").isin(found), (1 - damping) / len(found)).otherwise(0.0)
         if start is None:
             on_topic = F.col("id").isin(list(topic))
-            start = vertices.select("id", F.when(on_topic, 1.0 / len(found)).otherwise(0.0).alias("rank"))
+            start = indexed.ids.select("id", F.when(on_topic, 1.0 / len(found)).otherwise(0.0).alias("rank"))
 
     def met(stats, previous: int) -> bool:
         """Whether the stop rule holds at a step, given the converged count before it."""
@@ -359,8 +371,10 @@ def iterate_ranks(
         # A run that had already stopped has nothing left to do.
         done = len(logged) > 1 and met(logged[-1], logged[-2]["converged"])
     else:
-        ranks0 = start if start is not None else init_ranks(vertices, n)
-        ranks0 = ranks0.join(indexed.ids, "id").select(F.col("vid").alias("id"), "rank")
+        if start is None:
+            ranks0 = init_ranks(indexed.ids.select(F.col("vid").alias("id")), n)
+        else:
+            ranks0 = start.join(indexed.ids, "id").select(F.col("vid").alias("id"), "rank")
         store.write_state(start_step, _state(indexed.out_degrees, ranks0))
         total = store.read(start_step).agg(F.sum("rank")).first()[0] or 0.0
         store.commit(start_step, StepStats(start_step, start_converged, total, 0.0, 0.0, 0.0))

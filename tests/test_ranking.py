@@ -4,7 +4,8 @@ import pytest
 
 from helpers import rank
 from linkweave.operators.graph import Graph, graph_from_edge_list
-from linkweave.operators.ranking import STATE_SCHEMA, RankStore, iterate_ranks, resume_run
+from linkweave.operators.ranking import STATE_SCHEMA, RankStore, edge_tasks, index_graph, iterate_ranks, resume_run
+from linkweave.workdir import new_run_dir
 
 
 def graph_from(spark, vertices, edges):
@@ -189,3 +190,22 @@ def test_run_folder_alone_finishes_a_run(spark):
         resumed = resume_run(spark, broken.run_dir, stop="tolerance")
         assert resumed.steps == whole.steps and not resumed.capped
         assert {r.id: r.rank for r in resumed.ranks.collect()} == pytest.approx(want)
+
+
+def test_edges_are_added_up_by_few_large_tasks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert edge_tasks(spark, 10) == cores and edge_tasks(spark, 20_000_000 * cores) == 3 * cores
+    changed = {"spark.sql.shuffle.partitions": "37", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        graph = graph_from(spark, TWO_WAY + ["H"], [(x, "H") for x in TWO_WAY] + [("H", x) for x in TWO_WAY])
+        indexed = index_graph(graph, new_run_dir(spark, "few-tasks"), 50_000, saved=False)
+        pages = indexed.out_degrees.selectExpr("src AS id", "1D AS rank", "out_degree")
+        shares = indexed.shares(pages)
+        assert shares.count() == 22 and shares.rdd.getNumPartitions() == cores
+        indexed.wedges.unpersist()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -3,6 +3,10 @@
 Everything is built from one step: labels travel along edges, and every page keeps
 the smallest one that reaches it. Only pages whose label has just changed send it
 on, and each round is saved, so long paths cost rounds but no growing plans.
+
+Labels are page numbers, and the best connected pages have the smallest ones. The
+label of one page in the largest group so reaches that whole group at once, instead of
+many labels that replace each other one after another.
 """
 
 from __future__ import annotations
@@ -36,22 +40,42 @@ def _turned(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
 
 
-def strong_components(graph: Graph) -> DataFrame:
-    """``(id, component)``: pages that reach each other share a component, named by its smallest id.
+def number_pages(graph: Graph, folder: str) -> Graph:
+    """``vertices(id, name)`` and ``edges(src, dst)`` with numbers for pages, the best connected ones first."""
+    edges = saved_table(graph.edges.select("src", "dst"), f"{folder}/named-edges")
+    degrees = Graph(graph.vertices.select("id"), edges).degrees().select("id", F.least("in_degree", "out_degree").alias("degree"))
+    names = degrees.orderBy(F.desc("degree"), "id").select(F.monotonically_increasing_id().alias("id"), F.col("id").alias("name"))
+    names = saved_table(names, f"{folder}/pages")
+    for end in ("src", "dst"):
+        edges = edges.withColumnRenamed(end, "name").join(names, "name").drop("name").withColumnRenamed("id", end)
+    return Graph(names, saved_table(edges.select("src", "dst"), f"{folder}/edges"))
 
-    Each round drops pages without edges in or out, which are alone. Every other
-    page takes the smallest id that reaches it; of these groups, those pages that
-    also reach that id are a component. The rest goes into the next round.
-    """
-    folder = new_run_dir(graph.vertices.sparkSession, "components")
-    edges, found = graph.edges.select("src", "dst"), None
+
+def _drop_loose_ends(edges: DataFrame, folder: str) -> tuple[DataFrame, int]:
+    """Edges without those of pages that lack edges in or out, and their number; goes on while most edges go."""
+    left = None
     for step in count():
         both = edges.select(F.col("src").alias("id")).distinct().join(edges.select(F.col("dst").alias("id")).distinct(), "id")
         for end in ("src", "dst"):
             edges = edges.join(both.select(F.col("id").alias(end)), end, "left_semi")
-        edges = saved_table(edges.select("src", "dst"), f"{folder}/{step}/edges")
-        if edges.isEmpty():
-            break
+        edges = saved_table(edges.select("src", "dst"), f"{folder}/{step}")
+        before, left = left, edges.count()
+        if left == 0 or (before is not None and 2 * left > before):
+            return edges, left
+
+
+def _components(edges: DataFrame, folder: str) -> DataFrame | None:
+    """``(id, label)`` of the pages on ``edges`` that aren't alone; None if all are.
+
+    Each round drops pages without edges in or out, which are alone. Every other
+    page takes the smallest number that reaches it; of these groups, those pages that
+    also reach that page are a component. The rest goes into the next round.
+    """
+    found = None
+    for step in count():
+        edges, left = _drop_loose_ends(edges, f"{folder}/{step}/edges")
+        if left == 0:
+            return found
         pages = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
         first = spread_labels(pages.withColumn("label", F.col("id")), edges, f"{folder}/{step}/first")
         one, two = (first.select(F.col("id").alias(end), F.col("label").alias(f"{end}_label")) for end in ("src", "dst"))
@@ -62,9 +86,21 @@ def strong_components(graph: Graph) -> DataFrame:
         found = back if found is None else found.unionByName(back)
         for end in ("src", "dst"):
             edges = edges.join(back.select(F.col("id").alias(end)), end, "left_anti")
+
+
+def _members(numbered: Graph, folder: str) -> DataFrame:
+    """``(id, name, component)`` of every numbered page; a component has the smallest name of its pages."""
+    found = _components(numbered.edges, folder)
     if found is None:
-        return graph.vertices.select("id", F.col("id").alias("component"))
-    return graph.vertices.join(found, "id", "left").select("id", F.coalesce("label", "id").alias("component"))
+        return numbered.vertices.select("id", "name", F.col("name").alias("component"))
+    labelled = numbered.vertices.join(found, "id", "left").select("id", "name", F.coalesce("label", "id").alias("label"))
+    return labelled.join(labelled.groupBy("label").agg(F.min("name").alias("component")), "label").drop("label")
+
+
+def strong_components(graph: Graph) -> DataFrame:
+    """``(id, component)``: pages that reach each other share a component, named by its smallest id."""
+    folder = new_run_dir(graph.vertices.sparkSession, "components")
+    return _members(number_pages(graph, folder), folder).select(F.col("name").alias("id"), "component")
 
 
 def bow_tie(graph: Graph) -> DataFrame:
@@ -75,12 +111,14 @@ def bow_tie(graph: Graph) -> DataFrame:
     that can be reached from there, or ``other``.
     """
     folder = new_run_dir(graph.vertices.sparkSession, "bow-tie")
-    members = saved_table(strong_components(graph), f"{folder}/members")
+    numbered = number_pages(graph, folder)
+    members = saved_table(_members(numbered, folder), f"{folder}/members")
     sizes = members.groupBy("component").agg(F.count("*").alias("size"))
     core = sizes.orderBy(F.desc("size"), "component").first()
     in_core = F.col("component") == (core["component"] if core else "")
-    start = members.select("id", F.when(in_core, "core").alias("label"))
-    after = spread_labels(start, graph.edges, f"{folder}/after").select("id", F.col("label").alias("after"))
-    before = spread_labels(start, _turned(graph.edges), f"{folder}/before").select("id", F.col("label").alias("before"))
+    start = members.select("id", F.when(in_core, 0).alias("label"))
+    after = spread_labels(start, numbered.edges, f"{folder}/after").select("id", F.col("label").alias("after"))
+    before = spread_labels(start, _turned(numbered.edges), f"{folder}/before").select("id", F.col("label").alias("before"))
     region = F.when(in_core, "core").when(F.col("before").isNotNull(), "in").when(F.col("after").isNotNull(), "out").otherwise("other")
-    return members.join(sizes, "component").join(before, "id").join(after, "id").select("id", "component", "size", region.alias("region"))
+    found = members.join(sizes, "component").join(before, "id").join(after, "id")
+    return found.select(F.col("name").alias("id"), "component", "size", region.alias("region"))

@@ -5,10 +5,11 @@ import random
 import numpy as np
 import pytest
 
+from linkweave.operators import structure
 from linkweave.operators.graph import Graph
 from linkweave.operators.hubs import hubs_and_authorities
 from linkweave.operators.neighbours import pages_within_links, related_pages
-from linkweave.operators.structure import bow_tie
+from linkweave.operators.structure import bow_tie, strong_components
 
 
 def table(spark, pages, edges):
@@ -44,6 +45,16 @@ def test_regions_match_plain_python(spark, seed, links):
     assert {tuple(r) for r in bow_tie(table(spark, pages, edges)).collect()} == expected_regions(pages, edges)
 
 
+def test_groups_that_lead_to_each_other_are_found_in_one_round(spark, monkeypatch):
+    groups = [[f"{name}{i}" for i in range(size)] for name, size in (("a", 2), ("b", 4), ("c", 6))]
+    edges = {(p, q) for group in groups for p in group for q in group if p != q} | {("a0", "b0"), ("b0", "c0")}
+    spread = []
+    monkeypatch.setattr(structure, "spread_labels", lambda *args, by=structure.spread_labels: spread.append(args) or by(*args))
+    found = {tuple(r) for r in strong_components(table(spark, sum(groups, []), edges)).collect()}
+    assert found == {(p, group[0]) for group in groups for p in group}
+    assert len(spread) == 2  # once along the links and once back
+
+
 def test_graphs_without_links(spark):
     assert [tuple(r) for r in bow_tie(table(spark, ["a"], [])).collect()] == [("a", "a", 1, "core")]
     assert bow_tie(table(spark, [], [])).collect() == []

@@ -1,6 +1,7 @@
 """Components, regions and hub scores of small random graphs against plain Python."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from linkweave.operators.graph import Graph
 from linkweave.operators.hubs import hubs_and_authorities
 from linkweave.operators.neighbours import pages_within_links, related_pages
 from linkweave.operators.structure import bow_tie, strong_components
+from linkweave.workdir import checkpoint_root
 
 
 def table(spark, pages, edges):
@@ -114,3 +116,20 @@ def test_pages_within_links(spark):
     found = {(r.id, r.links): r.pages for r in pages_within_links(table(spark, pages, edges)).collect()}
     assert found.keys() == expected.keys()
     assert all(abs(found[k] - n) <= 0.1 * n for k, n in expected.items())
+
+
+def test_pages_within_links_saves_no_sketches(spark):
+    rnd = random.Random(8)
+    pages = [f"p{i}" for i in range(2000)]
+    linked = {p: set(rnd.sample(pages, 5)) - {p} for p in pages}
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    folders = set(root.glob("linkweave/within-links-*"))
+    result = pages_within_links(table(spark, pages, {(a, b) for a, found in linked.items() for b in found}), pages_per_block=300)
+    found = {(r.id, r.links): r.pages for r in result.collect()}
+    within = {p: {p} for p in pages}
+    for links in range(1, 6):
+        within = {p: within[p].union(*(within[q] for q in linked[p])) for p in pages}
+        assert all(abs(found[p, links] - len(near)) <= 0.1 * len(near) for p, near in within.items())
+    (folder,) = set(root.glob("linkweave/within-links-*")) - folders
+    # Registers of every page would take 8 MB for each round.
+    assert sum(file.stat().st_size for file in folder.rglob("*.parquet") if file.is_file()) < 1_000_000

@@ -1,6 +1,7 @@
 """Components, regions and hub scores of small random graphs against plain Python."""
 
 import random
+import re
 from pathlib import Path
 
 import numpy as np
@@ -104,6 +105,12 @@ def test_related_pages_match_plain_python(spark, per_block):
     assert expected and {tuple(r) for r in related_pages(table(spark, pages, edges), links_per_block=per_block).collect()} == expected
 
 
+def test_related_pages_pairs_numbers_instead_of_titles(spark):
+    related = related_pages(table(spark, ["a", "b", "c"], {("a", "b"), ("a", "c")}))
+    plan = related._jdf.queryExecution().toString()
+    assert re.search(r"keys=\[one#\d+L, two#\d+L\]", plan)  # L marks 64-bit integers
+
+
 def test_pages_within_links(spark):
     rnd = random.Random(7)
     pages = [f"p{i}" for i in range(400)]

@@ -28,6 +28,8 @@ class Graph:
 
     vertices: DataFrame
     edges: DataFrame
+    #: The edges and links to missing pages, for those who join ``vertices`` to both ends anyway.
+    links: DataFrame | None = None
 
     def persist(self, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Graph:
         """Cache both tables; losing an executor only recomputes its share."""
@@ -107,24 +109,28 @@ def clean_edges(links: DataFrame, vertices: DataFrame) -> DataFrame:
     return drop_red_links(distinct_links(drop_self_links(links)), vertices)
 
 
+def _clean_graph(vertices: DataFrame, links: DataFrame) -> Graph:
+    return Graph(vertices, clean_edges(links, vertices), distinct_links(drop_self_links(links)))
+
+
 def graph_from_pages(pages: DataFrame) -> Graph:
     """Graph of the narrow page form ``(src, targets)`` (records sharing a key merge)."""
     vertices = pages.select(F.col("src").alias("id")).distinct()
     links = pages.select("src", F.explode("targets").alias("dst"))
-    return Graph(vertices, clean_edges(links, vertices))
+    return _clean_graph(vertices, links)
 
 
 def graph_from_edge_list(edge_list: DataFrame) -> Graph:
     """Graph of an edge list ``(src, dst)``; a row with NULL ``dst`` only declares ``src``."""
     vertices = edge_list.select(F.col("src").alias("id")).distinct()
-    return Graph(vertices, clean_edges(edge_list.select("src", "dst"), vertices))
+    return _clean_graph(vertices, edge_list.select("src", "dst"))
 
 
 def graph_from_adjacency(adjacency: DataFrame) -> Graph:
     """Graph of adjacency lists ``(id, outlinks)``; repeated ids merge, NULL lists are empty."""
     vertices = adjacency.select("id").distinct()
     links = adjacency.select(F.col("id").alias("src"), F.explode("outlinks").alias("dst"))
-    return Graph(vertices, clean_edges(links, vertices))
+    return _clean_graph(vertices, links)
 
 
 def edges_to_adjacency(edge_list: DataFrame) -> DataFrame:

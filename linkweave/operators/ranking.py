@@ -7,8 +7,8 @@ nothing on, so total rank drops below 1 and is never renormalised.
 Execution plan of one step:
 
 * pages are numbered once, so every step works on 64-bit keys;
-* the loop-invariant edges, each carrying its source's out-degree, are
-  computed once, partitioned by ``src`` and cached, so no step reshuffles them
+* the loop-invariant edges are numbered once, partitioned by ``src`` and
+  cached, so no step reshuffles them
   (the edges of large sources in several parts, so that no task has them all);
 * the current ranks join the edges on ``src`` and part; the shares and
   each page's own row are summed per page with a map-side partial aggregate,
@@ -133,7 +133,7 @@ class IndexedGraph:
     """
 
     ids: DataFrame  # (id, vid)
-    wedges: DataFrame  # (src, part, dst, out_degree) on vids
+    wedges: DataFrame  # (src, part, dst) on vids
     out_degrees: DataFrame  # (src, out_degree) on vids
     edges_per_part: int
     tasks: int  # that the edges are partitioned for
@@ -141,11 +141,11 @@ class IndexedGraph:
     def shares(self, ranks: DataFrame) -> DataFrame:
         """``(id, share)`` for every edge of the pages in ``ranks(id, rank, out_degree)``; only the ranks move."""
         parts = F.sequence(F.lit(0), _parts_of("out_degree", self.edges_per_part) - 1)
-        own = ranks.where("out_degree > 0").select(F.col("id").alias("src"), "rank", F.explode(parts).alias("part"))
         share = (F.col("rank") / F.col("out_degree")).alias("share")
+        own = ranks.where("out_degree > 0").select(F.col("id").alias("src"), share, F.explode(parts).alias("part"))
         # Partitioned like the edges, as Spark would otherwise move both to its own number of partitions.
         own = own.repartition(self.tasks, "src", "part")
-        return self.wedges.join(own, ["src", "part"]).select(F.col("dst").alias("id"), share)
+        return self.wedges.join(own, ["src", "part"]).select(F.col("dst").alias("id"), "share")
 
 
 def _parts_of(out_degree, edges_per_part: int):
@@ -169,22 +169,22 @@ def index_graph(graph: Graph, folder: str, edges_per_part: int, saved: bool) ->
         ids = spark.read.parquet(names["vertex_ids"])
         src = ids.select(F.col("id").alias("src_id"), F.col("vid").alias("src"))
         dst = ids.select(F.col("id").alias("dst_id"), F.col("vid").alias("dst"))
-        edges = (
-            graph.edges.join(src, graph.edges["src"] == src["src_id"])
-            .select(src["src"], graph.edges["dst"].alias("dst_id"))
-            .join(dst, "dst_id")
-            .select("src", "dst")
-        )
+        # Numbering drops links to missing pages. Targets come first, so that the rest moves with one title only.
+        edges = graph.edges if graph.links is None else graph.links
+        edges = edges.select(F.col("src").alias("src_id"), F.col("dst").alias("dst_id"))
+        edges = edges.join(dst, "dst_id").select("src_id", "dst").join(src, "src_id").select("src", "dst")
         edges.write.mode("overwrite").parquet(names["numbered_edges"])
         edges = spark.read.parquet(names["numbered_edges"])
         out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
         out.write.mode("overwrite").parquet(names["out_degrees"])
     ids, edges, out = (spark.read.parquet(path) for path in names.values())
+    # Few sources have several parts, so these go to the edges and not the edges to them.
+    split = F.broadcast(out.where(F.col("out_degree") > edges_per_part))
     part = F.pmod(F.xxhash64("dst"), _parts_of("out_degree", edges_per_part)).cast("int")
-    weighted = edges.join(out, "src").select("src", part.alias("part"), "dst", "out_degree")
+    parted = edges.join(split, "src", "left").select("src", F.coalesce(part, F.lit(0)).alias("part"), "dst")
     # Partitioned and sorted like a step's join needs it, so the edges neither move nor sort again.
     tasks = edge_tasks(spark, edges.count())
-    cached = weighted.repartition(tasks, "src", "part").sortWithinPartitions("src", "part")
+    cached = parted.repartition(tasks, "src", "part").sortWithinPartitions("src", "part")
     return IndexedGraph(ids, cached.persist(StorageLevel.MEMORY_AND_DISK), out, edges_per_part, tasks)
 
 

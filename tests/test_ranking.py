@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import rank
 from linkweave.operators.graph import Graph, graph_from_edge_list
@@ -209,3 +210,13 @@ def test_edges_are_added_up_by_few_large_tasks(spark):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def test_edges_are_numbered_without_looking_for_pages_twice(spark):
+    rows = [("a", "b"), ("a", "b"), ("a", "missing"), ("a", "a"), ("b", "a"), ("b", None), ("c", None)]
+    graph = graph_from_edge_list(spark.createDataFrame(rows, "src STRING, dst STRING"))
+    unread = Graph(graph.vertices, graph.edges.where(F.raise_error(F.lit("read the cleaned edges")).isNull()), graph.links)
+    indexed = index_graph(unread, new_run_dir(spark, "numbered"), 50_000, saved=False)
+    title = {r.vid: r.id for r in indexed.ids.collect()}
+    assert sorted((title[r.src], title[r.dst]) for r in indexed.wedges.collect()) == [("a", "b"), ("b", "a")]
+    indexed.wedges.unpersist()

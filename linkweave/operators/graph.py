@@ -24,11 +24,14 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Graph:
-    """A clean page graph: ``vertices(id)`` and ``edges(src, dst)``."""
+    """A clean page graph: ``vertices(id)`` and ``edges(src, dst)``.
+
+    A saved graph also numbers its pages: ``vertices`` has ``vid`` then, and ``edges`` the target's as ``dst_vid``.
+    """
 
     vertices: DataFrame
     edges: DataFrame
-    #: The edges and links to missing pages, for those who join ``vertices`` to both ends anyway.
+    #: The edges, repeats included, and links to missing pages, for those who join ``vertices`` to both ends anyway.
     links: DataFrame | None = None
 
     def persist(self, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Graph:
@@ -110,7 +113,7 @@ def clean_edges(links: DataFrame, vertices: DataFrame) -> DataFrame:
 
 
 def _clean_graph(vertices: DataFrame, links: DataFrame) -> Graph:
-    return Graph(vertices, clean_edges(links, vertices), distinct_links(drop_self_links(links)))
+    return Graph(vertices, clean_edges(links, vertices), drop_self_links(links).select("src", "dst"))
 
 
 def graph_from_pages(pages: DataFrame) -> Graph:

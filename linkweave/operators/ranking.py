@@ -10,10 +10,9 @@ Execution plan of one step:
 * the loop-invariant edges are numbered once, partitioned by ``src`` and
   cached, so no step reshuffles them
   (the edges of large sources in several parts, so that no task has them all);
-* the current ranks join the edges on ``src`` and part; the shares and
-  each page's own row are summed per page with a map-side partial aggregate,
-  so a popular target costs one row per task in the only per-step exchange
-  and every page keeps its row without a join back.
+* the current ranks join the edges on ``src`` and part; the shares are summed
+  per page with a map-side partial aggregate, so a popular target costs one row
+  per task, and each page's own row joins its sum.
 
 Each step's state is written as Parquet under the run folder and read back,
 which cuts the lineage (the plan stays the same size in every step) and lets a
@@ -164,15 +163,24 @@ def index_graph(graph: Graph, folder: str, edges_per_part: int, saved: bool) ->
     names = {name: f"{folder}/{name}" for name in ("vertex_ids", "numbered_edges", "out_degrees")}
     if not saved:
         # Written once so that the numbering stays fixed for the whole run.
-        numbered = graph.vertices.select("id").withColumn("vid", F.monotonically_increasing_id())
-        numbered.write.mode("overwrite").parquet(names["vertex_ids"])
+        has_numbers = "vid" in graph.vertices.columns
+        vid = F.col("vid") if has_numbers else F.monotonically_increasing_id().alias("vid")
+        graph.vertices.select("id", vid).write.mode("overwrite").parquet(names["vertex_ids"])
         ids = spark.read.parquet(names["vertex_ids"])
-        src = ids.select(F.col("id").alias("src_id"), F.col("vid").alias("src"))
-        dst = ids.select(F.col("id").alias("dst_id"), F.col("vid").alias("dst"))
+        # Looked up in hash tables of pages, as sorting all links by title costs more than the rest of the join.
+        src = ids.select(F.col("id").alias("src_id"), F.col("vid").alias("src")).hint("shuffle_hash")
+        dst = ids.select(F.col("id").alias("dst_id"), F.col("vid").alias("dst")).hint("shuffle_hash")
         # Numbering drops links to missing pages. Targets come first, so that the rest moves with one title only.
         edges = graph.edges if graph.links is None else graph.links
-        edges = edges.select(F.col("src").alias("src_id"), F.col("dst").alias("dst_id"))
-        edges = edges.join(dst, "dst_id").select("src_id", "dst").join(src, "src_id").select("src", "dst")
+        if "dst_vid" in edges.columns:
+            edges = edges.select(F.col("src").alias("src_id"), F.col("dst_vid").alias("dst"))
+        else:
+            edges = edges.select(F.col("src").alias("src_id"), F.col("dst").alias("dst_id"))
+            edges = edges.join(dst, "dst_id").select("src_id", "dst")
+        edges = edges.join(src, "src_id").select("src", "dst")
+        if graph.links is not None:
+            # Repeats go once pages are numbers, which are cheaper to move and compare than titles.
+            edges = edges.distinct()
         edges.write.mode("overwrite").parquet(names["numbered_edges"])
         edges = spark.read.parquet(names["numbered_edges"])
         out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
@@ -192,20 +200,16 @@ def next_state(state: DataFrame, graph: IndexedGraph, base: Column, damping: flo
     """``(id, rank, out_degree, prev)`` after one update of ``state``; ``base`` is what a page gets without links.
 
     The edges are already hash-partitioned by source and part, so only the
-    rank rows move to join them.  Each page's own row joins its
-    incoming shares in one aggregation by page (partial sums map-side), so
-    there is no join back to the ranks: one exchange per step.
+    rank rows move to join them. Shares are summed per page before and after
+    they move; each page then finds its sum in a hash table, so nothing is sorted.
     """
-    own = state.select("id", F.lit(0.0).alias("share"), F.col("rank").alias("prev"), "out_degree")
-    rows = own.unionByName(graph.shares(state), allowMissingColumns=True)
-    summed = rows.groupBy("id").agg(
-        F.sum("share").alias("inflow"), F.max("prev").alias("prev"), F.max("out_degree").alias("out_degree")
-    )
-    return summed.select(
+    flow = graph.shares(state).groupBy(F.col("id").alias("dst")).agg(F.sum("share").alias("inflow"))
+    pages = flow.hint("shuffle_hash").join(state, F.col("dst") == F.col("id"), "right")
+    return pages.select(
         "id",
-        (base + F.lit(damping) * F.col("inflow")).alias("rank"),
+        (base + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
         "out_degree",
-        "prev",
+        F.col("rank").alias("prev"),
     )
 
 

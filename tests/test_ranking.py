@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from helpers import rank
 from linkweave.operators.graph import Graph, graph_from_edge_list
-from linkweave.operators.ranking import STATE_SCHEMA, RankStore, edge_tasks, index_graph, iterate_ranks, resume_run
+from linkweave.operators.ranking import (
+    STATE_SCHEMA,
+    RankStore,
+    edge_tasks,
+    index_graph,
+    iterate_ranks,
+    next_state,
+    resume_run,
+)
 from linkweave.workdir import new_run_dir
 
 
@@ -220,3 +228,24 @@ def test_edges_are_numbered_without_looking_for_pages_twice(spark):
     title = {r.vid: r.id for r in indexed.ids.collect()}
     assert sorted((title[r.src], title[r.dst]) for r in indexed.wedges.collect()) == [("a", "b"), ("b", "a")]
     indexed.wedges.unpersist()
+
+
+def test_repeated_links_are_dropped_after_numbering(spark):
+    graph = graph_from(spark, ["a", "b"], [("a", "b")])
+    links = spark.createDataFrame([("a", "b"), ("a", "b"), ("a", "missing")], "src STRING, dst STRING")
+    indexed = index_graph(Graph(graph.vertices, graph.edges, links), new_run_dir(spark, "repeats"), 50_000, saved=False)
+    assert indexed.wedges.count() == 1 and [r.out_degree for r in indexed.out_degrees.collect()] == [1]
+    indexed.wedges.unpersist()
+
+
+def test_a_step_sums_shares_only(spark):
+    graph = graph_from(spark, ["a", "b", "c"], [("a", "b"), ("c", "b")])
+    indexed = index_graph(graph, new_run_dir(spark, "step"), 50_000, saved=False)
+    state = indexed.ids.join(indexed.out_degrees, F.col("vid") == F.col("src"), "left").select(
+        F.col("vid").alias("id"), F.lit(0.25).alias("rank"), F.coalesce("out_degree", F.lit(0)).alias("out_degree")
+    )
+    after = next_state(state, indexed, F.lit(0.05), 0.8)
+    assert sorted(r.rank for r in after.collect()) == pytest.approx([0.05, 0.05, 0.45])
+    # The pages' own rows join the sums and are not summed with them.
+    assert "Union" not in after._jdf.queryExecution().optimizedPlan().toString()
+    indexed.wedges.unpersist()

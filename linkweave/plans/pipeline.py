@@ -26,7 +26,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkweave.operators.graph import Graph, graph_from_adjacency, graph_from_edge_list, graph_from_pages
+from linkweave.operators.graph import (
+    Graph,
+    distinct_links,
+    graph_from_adjacency,
+    graph_from_edge_list,
+    graph_from_pages,
+)
 from linkweave.operators.pages import page_targets, record_targets
 from linkweave.operators.ranking import DAMPING, EPSILON, MAX_STEPS, RankRun, iterate_ranks
 from linkweave.operators.report import REPORT_MULTIPLE, rank_report, with_positions
@@ -59,13 +65,18 @@ class Published:
 
 
 def materialize_graph(graph: Graph, folder: str) -> Graph:
-    """Write the graph once and read it back, cutting its lineage to the raw input."""
-    spark = graph.vertices.sparkSession
-    graph.vertices.select("id").write.mode("overwrite").parquet(join_path(folder, "vertices"))
-    graph.edges.select("src", "dst").write.mode("overwrite").parquet(join_path(folder, "edges"))
-    return Graph(
-        spark.read.parquet(join_path(folder, "vertices")), spark.read.parquet(join_path(folder, "edges"))
-    )
+    """Write the graph once and read it back, cutting its lineage to the raw input.
+
+    Looking up the targets of links tells which are pages. That join also brings
+    the pages' numbers, so a ranking need not move all titles again for them.
+    """
+    numbered = graph.vertices.select("id", F.monotonically_increasing_id().alias("vid"))
+    vertices = saved_table(numbered, join_path(folder, "vertices"))
+    edges = graph.edges.select("src", "dst")
+    if graph.links is not None:
+        targets = vertices.select(F.col("id").alias("dst"), F.col("vid").alias("dst_vid")).hint("shuffle_hash")
+        edges = distinct_links(graph.links).join(targets, "dst").select("src", "dst", "dst_vid")
+    return Graph(vertices, saved_table(edges, join_path(folder, "edges")))
 
 
 def dump_pages(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:

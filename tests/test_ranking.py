@@ -14,6 +14,7 @@ from linkweave.operators.ranking import (
     next_state,
     resume_run,
 )
+from linkweave.plans.pipeline import materialize_graph
 from linkweave.workdir import new_run_dir
 
 
@@ -238,6 +239,17 @@ def test_repeated_links_are_dropped_after_numbering(spark):
     indexed.wedges.unpersist()
 
 
+def test_targets_of_a_saved_graph_are_not_looked_up_again(spark):
+    rows = [("a", "b"), ("a", "b"), ("a", "missing"), ("b", "a"), ("c", None)]
+    graph = graph_from_edge_list(spark.createDataFrame(rows, "src STRING, dst STRING"))
+    saved = materialize_graph(graph, new_run_dir(spark, "saved-graph"))
+    unread = saved.edges.withColumn("dst", F.raise_error(F.lit("read the titles of targets")).cast("string"))
+    indexed = index_graph(Graph(saved.vertices, unread), new_run_dir(spark, "numbered"), 50_000, saved=False)
+    title = {r.vid: r.id for r in indexed.ids.collect()}
+    assert sorted((title[r.src], title[r.dst]) for r in indexed.wedges.collect()) == [("a", "b"), ("b", "a")]
+    indexed.wedges.unpersist()
+
+
 def test_a_step_sums_shares_only(spark):
     graph = graph_from(spark, ["a", "b", "c"], [("a", "b"), ("c", "b")])
     indexed = index_graph(graph, new_run_dir(spark, "step"), 50_000, saved=False)
